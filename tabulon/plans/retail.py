@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabulon.functions.columns import as_date, percent_1dp, share_percent_text
+from tabulon.operators.ranking import ranked
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_date", "shipping_mode", "delivery_city", "delivery_state",
@@ -347,3 +348,56 @@ def returns_with_customer(orders: DataFrame, returns: DataFrame) -> DataFrame:
     return returns.join(o, returns["order_id"] == o["o_id"], "left").select(
         "customer_id", "order_id", "next_order_free"
     )
+
+
+def _forecast_ranking(forecast: DataFrame, partitions: int | None) -> DataFrame:
+    return ranked(
+        forecast,
+        [("cost_forecast", False)],
+        ["cost_forecast_id"],
+        {
+            "row_number_ranking": ("row_number", 0),
+            "rank_ranking": ("rank", 1),
+            "dense_rank_ranking": ("dense_rank", 1),
+        },
+        partitions,
+    )
+
+
+def forecast_ranks(forecast: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Row number, rank and dense rank of every cost forecast, largest first.
+
+    ``forecast`` has ``cost_forecast_id`` (unique), ``cost_forecast`` and ``cost_year``. Row
+    numbers break ties by id. The ranking is distributed over ``partitions`` value ranges
+    instead of one task (see ``tabulon.operators.ranking``).
+    """
+    return _forecast_ranking(
+        forecast.select("cost_forecast_id", "cost_forecast"), partitions
+    )
+
+
+def forecast_ranks_by_year(forecast: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Global forecast ranks plus each forecast's rank within its year.
+
+    Two range-partitioned passes: the first orders by value, the second by (year, value) and
+    carries the first pass's columns along, so no join is needed between them.
+    """
+    overall = _forecast_ranking(
+        forecast.select("cost_forecast_id", "cost_forecast", "cost_year"), partitions
+    )
+    by_year = ranked(
+        overall,
+        [("cost_year", True), ("cost_forecast", False)],
+        ["cost_forecast_id"],
+        {"year_rank": ("group_rank", 2)},
+        partitions,
+    )
+    return by_year.select(
+        "cost_forecast_id",
+        "cost_forecast",
+        F.make_date(F.col("cost_year"), F.lit(1), F.lit(1)).alias("cost_date"),
+        "row_number_ranking",
+        "rank_ranking",
+        "dense_rank_ranking",
+        "year_rank",
+    )
