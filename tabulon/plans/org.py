@@ -7,8 +7,8 @@ The downward walk is a recursive common table expression: the roots are the anch
 step joins the previous level to its direct reports, one join per level, until a level comes
 back empty. Members of a reporting cycle can never be reached from a root, so they and
 everyone below them are simply absent from the walk. Employees the walk misses are classified
-by pointer doubling: every round squares the "manager of" function with one self join, so a
-chain of length d is resolved in log2(d) rounds instead of d.
+by pointer doubling: every round squares the "manager of" function with one self join, so
+chains of length up to n are resolved in log2(n) rounds instead of n.
 """
 
 from __future__ import annotations
@@ -124,81 +124,47 @@ def org_unreachable(employees: DataFrame) -> DataFrame:
 
     ``orphan``: the walk reaches a manager id that is not on file (``blocking_id``).
     ``cycle``: the walk loops; ``blocking_id`` is the smallest employee id on the loop.
-    """
-    emp = employees.select("employee_id", "manager_id")
-    reached = walk(employees, None).select("employee_id")
-    cut = emp.join(reached, "employee_id", "left_anti")
-
-    # Orphans: the top of each cut-off tree points at a manager id that does not exist; every
-    # cut-off employee below it inherits that id.
-    known = emp.select(F.col("employee_id").alias("manager_id"))
-    tops = cut.join(known, "manager_id", "left_anti").select(
-        "employee_id", "manager_id", F.col("manager_id").alias("blocking_id")
-    )
-    orphans = _down_from(tops, cut)
-
-    # Cycles: what remains hangs off exactly one loop per component.
-    looped = cut.join(orphans.select("employee_id"), "employee_id", "left_anti")
-    cycles = _loop_minimum(looped)
-    return orphans.select(
-        "employee_id", "manager_id", F.lit("orphan").alias("reason"), "blocking_id"
-    ).unionByName(
-        cycles.select("employee_id", "manager_id", F.lit("cycle").alias("reason"), "blocking_id")
-    )
-
 
-def _down_from(tops: DataFrame, cut: DataFrame) -> DataFrame:
-    """Propagate ``blocking_id`` from ``tops`` down the cut-off trees below them."""
-    spark = cut.sparkSession
-    query = f"""
-        WITH RECURSIVE d (employee_id, manager_id, blocking_id)
-             MAX RECURSION LEVEL {UNBOUNDED_DEPTH} AS (
-          SELECT employee_id, manager_id, blocking_id FROM {{tops}}
-          UNION ALL
-          SELECT c.employee_id, c.manager_id, d.blocking_id
-          FROM {{cut}} c JOIN d ON c.manager_id = d.employee_id)
-        SELECT * FROM d
+    Pointer doubling: round k holds, per employee, its 2^k-th manager up (``hop``) and the
+    smallest id among the 2^k employees from itself upward (``low``). A hop that meets a root
+    becomes NULL and a hop that meets an unknown id stays on it. After enough rounds to cover
+    the longest possible chain (2^k > employees), a NULL hop means reachable, an unknown hop
+    names the orphan's missing manager, and any other hop lies on the employee's loop, whose
+    own ``low`` then spans the whole loop.
     """
-    return spark.sql(query, tops=tops, cut=cut)
-
-
-def _loop_minimum(looped: DataFrame) -> DataFrame:
-    """For employees that hang off a reporting loop, the smallest id on their loop.
-
-    Round k holds, per employee, its 2^k-th manager up (``hop``) and the smallest id among
-    the 2^k employees from itself upward (``low``). After enough rounds the hop of every
-    employee lies on its loop, and the ``low`` of that loop member spans the whole loop.
-    """
-    n = looped.count()
-    if n == 0:
-        return looped.withColumn("blocking_id", F.lit(None).cast("bigint"))
-    ensure_checkpoint_dir(looped.sparkSession)
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    jump = looped.select(
-        "employee_id",
-        F.col("manager_id").alias("hop"),
+    spark = employees.sparkSession
+    emp = employees.select("employee_id", "manager_id")
+    rounds = max(1, math.ceil(math.log2(emp.count() + 1)) + 1)
+    ensure_checkpoint_dir(spark)
+    state = emp.select(
+        "employee_id", "manager_id", F.col("manager_id").alias("hop"),
         F.col("employee_id").alias("low"),
     )
     for i in range(rounds):
-        nxt = jump.select(
-            F.col("employee_id").alias("hop"),
-            F.col("hop").alias("hop2"),
-            F.col("low").alias("low2"),
+        up = state.select(
+            F.col("employee_id").alias("up_id"), F.col("hop").alias("up_hop"),
+            F.col("low").alias("up_low"),
         )
-        jump = jump.join(nxt, "hop").select(
-            "employee_id", F.col("hop2").alias("hop"), F.least("low", "low2").alias("low")
+        met = F.col("up_id").isNotNull()
+        state = state.join(up, state["hop"] == up["up_id"], "left").select(
+            "employee_id",
+            "manager_id",
+            F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
+            F.when(met, F.least("low", "up_low")).otherwise(F.col("low")).alias("low"),
         )
-        if i % 4 == 3:
-            jump = jump.checkpoint()
-    onloop = jump.select(F.col("employee_id").alias("hop"), F.col("low").alias("blocking_id"))
-    return (
-        jump.select("employee_id", "hop")
-        .join(onloop, "hop")
-        .join(looped.select("employee_id", "manager_id"), "employee_id")
-        .select("employee_id", "manager_id", "blocking_id")
+        if i % 3 == 2:
+            state = state.checkpoint()
+    state = state.checkpoint()
+    cut = state.where(F.col("hop").isNotNull())
+    loop_low = state.select(F.col("employee_id").alias("loop_id"), F.col("low").alias("loop_low"))
+    return cut.join(loop_low, cut["hop"] == loop_low["loop_id"], "left").select(
+        "employee_id",
+        "manager_id",
+        F.when(F.col("loop_id").isNull(), "orphan").otherwise("cycle").alias("reason"),
+        F.when(F.col("loop_id").isNull(), F.col("hop")).otherwise(F.col("loop_low"))
+        .alias("blocking_id"),
     )
 
-
 _WALK_SQL = """
 WITH RECURSIVE w(employee_id, first_name, role, manager_id, hourly_rate, level, reporting_path,
                  chain) AS (
