@@ -90,3 +90,36 @@ def ingredient_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose till lines disagree or carry invalid values."""
     return rs.pos_order_anomalies(*_t(spark, data_dir, "pos_order_lines", "menu_items"))
+
+
+AUDITED = ("pos_order_lines", "menu_items", "recipe_lines", "ingredients", "stock_counts",
+           "delivery_addresses", "staff_rota")
+STOCK_INPUTS = ("pos_order_lines", "menu_items", "recipe_lines", "ingredients", "stock_counts")
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the restaurant tables against their declared keys, not-null rules and lengths."""
+    return rs.constraint_audit({n: read_table(spark, data_dir, n) for n in AUDITED})
+
+
+def stock_refresh(
+    spark: SparkSession, data_dir: str, min_share: float = 0.25, out_dir: str | None = None
+) -> DataFrame:
+    """Restaurant stock job: validate the inputs, publish remaining stock and the reorder list.
+
+    Writes under ``out_dir``: ``constraint_audit``, ``quarantined_lines`` (till lines with an
+    unknown item or a quantity that is NULL or below 1), ``stock_remaining`` and
+    ``reorder_list``. Validation does not remove rows from the stock figures. Returns the
+    remaining-stock table as written.
+    """
+    from tabulon.session import new_run_dir
+
+    out = out_dir or new_run_dir(spark, "stock_refresh")
+    tables = {n: read_table(spark, data_dir, n) for n in STOCK_INPUTS}
+    lines, items = tables["pos_order_lines"], tables["menu_items"]
+    rs.constraint_audit(tables).coalesce(1).write.parquet(f"{out}/constraint_audit")
+    rs.invalid_till_lines(lines, items).write.parquet(f"{out}/quarantined_lines")
+    rs.stock_remaining(*tables.values()).write.parquet(f"{out}/stock_remaining")
+    stock = spark.read.parquet(f"{out}/stock_remaining")
+    rs.reorder_list(stock, min_share).write.parquet(f"{out}/reorder_list")
+    return stock

@@ -474,3 +474,50 @@ def invalid_till_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
     flagged = lines.join(menu, "item_id", "left")
     bad = F.col("__on_menu").isNull() | q.isNull() | (q < 1)
     return flagged.where(bad).select(*lines.columns)
+
+
+def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Audit restaurant tables against their declared key, not-null and length rules.
+
+    ``tables`` maps table names (keys of ``tabulon.sources.tables.CONSTRAINTS``) to frames.
+    One row per (table, rule, column) checked, zero violations included.
+    """
+    from tabulon.operators.quality import audit
+    from tabulon.sources.tables import CONSTRAINTS, column_names
+
+    out = None
+    for name, df in tables.items():
+        rules = CONSTRAINTS[name]
+        nullable = set(rules.get("nullable", ()))
+        part = audit(
+            df, name, rules["key"],
+            [c for c in column_names(name) if c not in nullable],
+            rules["max_length"],
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _constraint_audit_sql() -> str:
+    from tabulon.sources.tables import CONSTRAINTS, column_names
+
+    parts = []
+    for name, rules in CONSTRAINTS.items():
+        k = rules["key"]
+        parts.append(
+            f"SELECT '{name}' AS table_name, 'key' AS rule, '{k}' AS column_name, "
+            f"(count(*) - count(DISTINCT {k}) - count(*) FILTER (WHERE {k} IS NULL))::BIGINT "
+            f"AS violations FROM {name}"
+        )
+        for c in column_names(name):
+            if c in rules.get("nullable", ()):
+                continue
+            parts.append(f"SELECT '{name}', 'not_null', '{c}', "
+                         f"(count(*) FILTER (WHERE {c} IS NULL))::BIGINT FROM {name}")
+        for c, n in rules["max_length"].items():
+            parts.append(f"SELECT '{name}', 'max_length', '{c}', "
+                         f"(count(*) FILTER (WHERE length({c}) > {n}))::BIGINT FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_AUDIT_SQL = _constraint_audit_sql()

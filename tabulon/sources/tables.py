@@ -7,6 +7,8 @@ filter pushdown still reach the Parquet scan, because the schema only fixes type
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Finance: general ledger and its two dimensions.
@@ -119,3 +121,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables at once, in the order named."""
     return [read_table(spark, data_dir, n) for n in names]
+
+
+# Declared constraints of the restaurant tables: primary key (first column), NOT NULL columns
+# (every column except delivery_address2) and the declared varchar lengths.
+CONSTRAINTS: dict[str, dict] = {
+    "pos_order_lines": {
+        "key": "row_id",
+        "max_length": {"order_id": 10, "item_id": 10},
+    },
+    "menu_items": {
+        "key": "item_id",
+        "max_length": {"item_id": 10, "sku": 20, "item_name": 100, "item_cat": 100,
+                       "item_size": 10},
+    },
+    "recipe_lines": {
+        "key": "row_id",
+        "max_length": {"recipe_id": 20, "ing_id": 10},
+    },
+    "ingredients": {
+        "key": "ing_id",
+        "max_length": {"ing_id": 10, "ing_name": 200, "ing_meas": 20},
+    },
+    "stock_counts": {
+        "key": "inv_id",
+        "max_length": {"item_id": 10},
+    },
+    "delivery_addresses": {
+        "key": "add_id",
+        "nullable": ("delivery_address2",),
+        "max_length": {"delivery_address1": 200, "delivery_address2": 200, "delivery_city": 50,
+                       "delivery_zipcode": 20},
+    },
+    "staff_rota": {
+        "key": "row_id",
+        "max_length": {"rota_id": 20, "shift_id": 20},
+    },
+}
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of table ``name`` in declared order."""
+    fields = re.split(r",(?![^()]*\))", SCHEMAS[name])
+    return [f.strip().split(" ")[0] for f in fields]
