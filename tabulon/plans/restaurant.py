@@ -113,10 +113,19 @@ def ingredient_usage(
     With ``keep_unmatched`` the lines whose item has no recipe line form one group with a NULL
     ingredient id; otherwise they drop out.
     """
+    return usage_from_units(_units_per_item(lines, *extra), items, recipes, *extra,
+                            keep_unmatched=keep_unmatched)
+
+
+def usage_from_units(
+    units: DataFrame, items: DataFrame, recipes: DataFrame, *extra: str,
+    keep_unmatched: bool = True,
+) -> DataFrame:
+    """Ordered weight per ingredient from ``units`` (``item_id``, ``extra`` keys, ``units``)."""
     how = "left" if keep_unmatched else "inner"
     rec = recipes.select("recipe_id", "ing_id", F.col("quantity").alias("recipe_quantity"))
     fanned = (
-        _units_per_item(lines, *extra)
+        units
         .join(items.select("item_id", "sku"), "item_id", how)
         .join(rec, F.col("sku") == F.col("recipe_id"), how)
     )
@@ -209,8 +218,13 @@ FROM staff_rota r LEFT JOIN employees e ON r.staff_id = e.employee_id
 
 def item_quantity_sold(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Units ordered per item id seen on the tills, with the menu name when known."""
+    return name_units(_units_per_item(lines), items)
+
+
+def name_units(units: DataFrame, items: DataFrame) -> DataFrame:
+    """``item_id, item_name, order_quantity`` from units per item id and the menu."""
     return (
-        _units_per_item(lines)
+        units
         .join(items.select("item_id", "item_name"), "item_id", "left")
         .select("item_id", "item_name", F.col("units").cast("bigint").alias("order_quantity"))
     )
