@@ -160,3 +160,21 @@ def ledger_month_close(
     _write(fin.pnl_by_line(p, a, month, fin.ACTUAL).coalesce(1), f"{out}/pnl_by_line")
     variance = _write(fin.budget_variance_pct(p, a, month).coalesce(1), f"{out}/budget_variance")
     return variance.orderBy("pnl_line")
+
+
+def revenue_forecast_model(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = 12,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fit monthly revenue per P&L line on Actual history and write ``horizon`` months ahead.
+
+    Writes the forecast postings (scenario ``'Forecast'``) to ``<out_dir>/forecast_postings``
+    and returns them.
+    """
+    from tabulon.plans.forecast import revenue_forecast
+
+    out = out_dir or new_run_dir(spark, "revenue_forecast_model")
+    p, a, _ = _ledger(spark, data_dir)
+    return _write(revenue_forecast(p, a, horizon), f"{out}/forecast_postings")
