@@ -123,3 +123,8 @@ def stock_refresh(
     stock = spark.read.parquet(f"{out}/stock_remaining")
     rs.reorder_list(stock, min_share).write.parquet(f"{out}/reorder_list")
     return stock
+
+
+def like_filter(spark: SparkSession, data_dir: str, pattern: str = "%Reg") -> DataFrame:
+    """Menu items whose name matches the SQL LIKE ``pattern`` (by default names ending 'Reg')."""
+    return rs.like_filter(read_table(spark, data_dir, "menu_items"), pattern)

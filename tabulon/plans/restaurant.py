@@ -535,3 +535,15 @@ def _constraint_audit_sql() -> str:
 
 
 CONSTRAINT_AUDIT_SQL = _constraint_audit_sql()
+
+
+def like_filter(items: DataFrame, pattern: str) -> DataFrame:
+    """Menu items whose ``item_name`` matches the SQL LIKE ``pattern``, all columns.
+
+    ``%`` matches any run of characters and ``_`` exactly one; backslash escapes. Matching is
+    case-sensitive over the whole name, spaces included.
+    """
+    return items.where(F.col("item_name").like(pattern))
+
+
+LIKE_FILTER_SQL = r"SELECT * FROM menu_items WHERE item_name LIKE '%Reg' ESCAPE '\'"

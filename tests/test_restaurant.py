@@ -97,3 +97,24 @@ def test_quarantine_keeps_unknown_items_and_bad_quantities(spark):
     ])
     got = sorted(r.row_id for r in rs.invalid_till_lines(lines, _menu(spark)).collect())
     assert got == [2, 3, 4]
+
+
+def test_like_filter_against_duckdb(spark, odd_dir):
+    assert_matches(jobs.like_filter(spark, odd_dir), odd_dir, rs.LIKE_FILTER_SQL)
+
+
+def test_like_is_case_sensitive_whole_string_with_escapes(spark):
+    items = spark.createDataFrame(
+        [("a", "s1", "Pizza Reg", "P", "R", Decimal("1.00")),
+         ("b", "s2", "Pizza Reg ", "P", "R", Decimal("1.00")),
+         ("c", "s3", "pizza reg", "P", "R", Decimal("1.00")),
+         ("d", "s4", "100% Juice", "D", "S", Decimal("1.00")),
+         ("e", "s5", "1000 Juice", "D", "S", Decimal("1.00"))],
+        "item_id string, sku string, item_name string, item_cat string, item_size string, "
+        "item_price decimal(10,2)")
+    def ids(p):
+        return sorted(r.item_id for r in rs.like_filter(items, p).collect())
+
+    assert ids("%Reg") == ["a"]
+    assert ids("Pizza _eg%") == ["a", "b"]
+    assert ids("100\\%%") == ["d"]
