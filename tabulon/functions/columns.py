@@ -1,13 +1,16 @@
 """Column helpers: calendar keys, exact money and ratio arithmetic, clock times.
 
 Everything here returns a ``Column`` built from ``pyspark.sql.functions`` so that it stays
-inside whole-stage code generation; nothing runs in Python per row.
+inside whole-stage code generation. The one exception is ``text_key``, whose Unicode
+normalisation has no Spark built-in and runs as an Arrow-batched pandas function.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +109,19 @@ def shift_hours(start: Column | str, end: Column | str) -> Column:
     """Length of a shift in hours; a shift whose end is not after its start runs past midnight."""
     diff = clock_seconds(end) - clock_seconds(start)
     return F.when(diff <= 0, diff + SECONDS_PER_DAY).otherwise(diff) / F.lit(3600.0)
+
+
+def _nfc_casefold_trim(texts: pd.Series) -> pd.Series:
+    return texts.map(
+        lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).casefold().split())
+    )
+
+
+def text_key(c: Column | str) -> Column:
+    """Comparison key for free text: Unicode NFC form, case folded, spaces collapsed and trimmed.
+
+    Spark has no Unicode normalisation function, so this one step runs as an Arrow-batched
+    pandas function; everything around it stays in the JVM.
+    """
+    fn = F.pandas_udf(_nfc_casefold_trim, "string")
+    return fn(F.col(c) if isinstance(c, str) else c)

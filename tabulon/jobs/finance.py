@@ -178,3 +178,13 @@ def revenue_forecast_model(
     out = out_dir or new_run_dir(spark, "revenue_forecast_model")
     p, a, _ = _ledger(spark, data_dir)
     return _write(revenue_forecast(p, a, horizon), f"{out}/forecast_postings")
+
+
+def ledger_late_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Actual postings per month that arrived more than ``min_days`` after their date."""
+    return fin.ledger_late_arrivals(read_table(spark, data_dir, "gl_postings"), min_days)
+
+
+def scenario_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-canonical scenario texts with the canonical scenario they resemble."""
+    return fin.scenario_variants(read_table(spark, data_dir, "gl_postings"))

@@ -91,3 +91,8 @@ def orders_until_now(
 def approx_customers_per_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts and approximate distinct customers per state and mode."""
     return rt.approx_customers_per_mode(_orders(spark, data_dir))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery cities whose spellings collide after normalisation, per state."""
+    return rt.city_name_variants(_orders(spark, data_dir))

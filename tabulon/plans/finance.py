@@ -479,3 +479,73 @@ SELECT 'unmapped_account', count(*)::BIGINT, count(*) = 0 FROM (
   SELECT DISTINCT p.account_id FROM gl_postings p
   WHERE NOT EXISTS (SELECT 1 FROM gl_accounts a WHERE a.account_id = p.account_id))
 """
+
+
+def ledger_late_arrivals(postings: DataFrame, min_days: int = 30) -> DataFrame:
+    """Actual postings that arrived more than ``min_days`` after their posting date, per month.
+
+    A close reads this to see how much of a month is still moving: late rows and amount, the
+    longest delay, and the late share of the month's Actual rows.
+    """
+    actual = postings.where(F.col("scenario") == ACTUAL).withColumn(
+        "delay", F.datediff(F.to_date("loaded_at"), F.col("posting_date"))
+    )
+    late = F.col("delay") > min_days
+    return (
+        actual.groupBy(year_month("posting_date").alias("year_month"))
+        .agg(
+            F.count_if(late).alias("late_rows"),
+            money(F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0))).alias("late_amount"),
+            F.max(F.when(late, F.col("delay"))).alias("max_delay_days"),
+            ratio(F.count_if(late), F.count(F.lit(1))).alias("late_share"),
+        )
+        .orderBy("year_month")
+    )
+
+
+LEDGER_LATE_ARRIVALS_SQL = """
+SELECT strftime(posting_date, '%Y-%m') AS year_month,
+       count(*) FILTER (WHERE loaded_at::DATE - posting_date > 30)::BIGINT AS late_rows,
+       coalesce(sum(amount) FILTER (WHERE loaded_at::DATE - posting_date > 30), 0)::DECIMAL(38,2)
+         AS late_amount,
+       max(loaded_at::DATE - posting_date) FILTER (WHERE loaded_at::DATE - posting_date > 30)
+         ::INT AS max_delay_days,
+       (count(*) FILTER (WHERE loaded_at::DATE - posting_date > 30))::DOUBLE / count(*)
+         AS late_share
+FROM gl_postings WHERE scenario = 'Actual' GROUP BY 1 ORDER BY 1
+"""
+
+
+def scenario_variants(
+    postings: DataFrame, canonical: Iterable[str] = (ACTUAL, BUDGET, FORECAST)
+) -> DataFrame:
+    """Scenario texts that are not canonical, with the canonical scenario they most resemble.
+
+    ``canonical_scenario`` is the canonical value equal after trimming spaces and ignoring case
+    (``'BUDGET'``, ``'Budget '`` and ``'actual'`` map back), NULL for unknown texts such as
+    ``'Plan'`` or a NULL scenario. Counted on the whole ledger before a load is accepted.
+    """
+    names = sorted(set(canonical))
+    known = postings.sparkSession.createDataFrame(
+        [(n.strip().lower(), n) for n in names], "key string, canonical_scenario string"
+    )
+    counts = (
+        postings.where(~F.col("scenario").isin(*names) | F.col("scenario").isNull())
+        .groupBy("scenario")
+        .agg(F.count(F.lit(1)).alias("rows_cnt"))
+    )
+    return (
+        counts.join(F.broadcast(known), F.lower(F.trim("scenario")) == F.col("key"), "left")
+        .select("scenario", "canonical_scenario", "rows_cnt")
+        .orderBy(F.col("rows_cnt").desc())
+    )
+
+
+SCENARIO_VARIANTS_SQL = """
+SELECT p.scenario, k.canonical_scenario, count(*)::BIGINT AS rows_cnt
+FROM gl_postings p
+LEFT JOIN (VALUES ('actual', 'Actual'), ('budget', 'Budget'), ('forecast', 'Forecast'))
+  AS k(key, canonical_scenario) ON lower(trim(p.scenario)) = k.key
+WHERE p.scenario IS NULL OR p.scenario NOT IN ('Actual', 'Budget', 'Forecast')
+GROUP BY p.scenario, k.canonical_scenario ORDER BY rows_cnt DESC
+"""

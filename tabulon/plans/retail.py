@@ -401,3 +401,26 @@ def forecast_ranks_by_year(forecast: DataFrame, partitions: int | None = None) -
         "dense_rank_ranking",
         "year_rank",
     )
+
+
+def city_name_variants(orders: DataFrame) -> DataFrame:
+    """Delivery cities of one state whose spellings differ only in Unicode form, case or spaces.
+
+    One row per spelling in such a group: ``delivery_state, city_key`` (the normalised name),
+    ``delivery_city`` as stored and its ``orders``. Spellings are first reduced to one row per
+    (state, city) with their order count, so the normalisation runs once per distinct spelling.
+    """
+    from tabulon.functions.columns import text_key
+
+    spellings = (
+        orders.where(F.col("delivery_city").isNotNull())
+        .groupBy("delivery_state", "delivery_city")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .withColumn("city_key", text_key("delivery_city"))
+    )
+    state_key = Window.partitionBy("delivery_state", "city_key")
+    return (
+        spellings.withColumn("spellings", F.count(F.lit(1)).over(state_key))
+        .where(F.col("spellings") > 1)
+        .select("delivery_state", "city_key", "delivery_city", "orders")
+    )
