@@ -98,11 +98,12 @@ def csv_locale_load(
     out = out_dir or new_run_dir(spark, "csv_locale_load")
     rows = []
     for name in tables:
-        good, rejects = load_regional_csv(
-            spark, f"{csv_dir}/{name}.csv", StructType.fromDDL(SCHEMAS[name]), name
+        good, rejects, converted = load_regional_csv(
+            spark, f"{csv_dir}/{name}.csv", StructType.fromDDL(SCHEMAS[name]), name, keep=True
         )
         good.write.parquet(f"{out}/{name}")
         rejects.write.parquet(f"{out}/rejects/{name}")
+        converted.unpersist()
         loaded = spark.read.parquet(f"{out}/{name}").count()
         rejected = spark.read.parquet(f"{out}/rejects/{name}").select("row_key").distinct().count()
         rows.append((name, loaded, rejected))

@@ -14,6 +14,7 @@ header line is skipped and the reader accepts any line end.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -71,12 +72,16 @@ def convert(text: Column, to: DataType) -> Column:
 
 
 def load_regional_csv(
-    spark: SparkSession, path: str, schema: StructType, table: str
-) -> tuple[DataFrame, DataFrame]:
+    spark: SparkSession, path: str, schema: StructType, table: str, keep: bool = False
+):
     """Typed rows that converted fully, and one reject row per value that did not.
 
     Rejects carry ``table_name, column_name, raw_value`` and the row's first column as
     ``row_key``. A row with any reject is kept out of the typed table.
+
+    With ``keep`` the converted rows are persisted on executor disk, so that writing both
+    outputs parses the CSV once; the persisted frame is returned third for the caller to
+    ``unpersist`` (a lost executor's blocks are recomputed from the files).
     """
     raw = read_text_columns(spark, path, schema)
     typed = raw.select(
@@ -91,6 +96,8 @@ def load_regional_csv(
     for _, cond in failed:
         any_failed = any_failed | cond
     flagged = typed.withColumn("__rejected", any_failed)
+    if keep:
+        flagged = flagged.persist(StorageLevel.DISK_ONLY)
     good = flagged.where(~F.col("__rejected")).select(*[f.name for f in schema.fields])
     key = schema.fields[0].name
     rejects = flagged.where(F.col("__rejected")).select(
@@ -103,4 +110,4 @@ def load_regional_csv(
     ).where(F.col("bad").isNotNull()).select(
         F.lit(table).alias("table_name"), "row_key", "bad.column_name", "bad.raw_value"
     )
-    return good, rejects
+    return (good, rejects, flagged) if keep else (good, rejects)

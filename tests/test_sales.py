@@ -57,3 +57,35 @@ def test_zero_versus_null(spark):
                                   "order_id long, product_id long, unit_price decimal(12,2), quantity long")
     got = {r.product_id: r.units for r in sl.units_per_product(prods, lines).collect()}
     assert got == {5: 3, 6: None}
+
+
+def test_counts_equal_correlated_subquery_form(spark, sf_dir):
+    """The left-join-to-aggregate form equals the correlated scalar subquery it replaces."""
+    from tabulon.sources.tables import read_table
+    from tests.oracle import rows_of
+
+    c = read_table(spark, sf_dir, "customer")
+    o = read_table(spark, sf_dir, "orders").where("o_orderkey % 3 = 0")
+    correlated = spark.sql(
+        "SELECT c_custkey AS customer_id, "
+        "(SELECT count(*) FROM {o} WHERE o_custkey = c_custkey) AS order_count FROM {c}",
+        c=c, o=o)
+    joined = sl.orders_per_customer(
+        c.selectExpr("c_custkey AS customer_id"),
+        o.selectExpr("o_orderkey AS order_id", "o_custkey AS customer_id", "o_orderdate AS order_date"))
+    assert rows_of(joined) == rows_of(correlated)
+
+
+def test_value_filter_equals_having_form(spark, sf_dir):
+    """Filtering a derived table equals HAVING on the grouped lines."""
+    from tests.oracle import rows_of
+
+    got = jobs.customer_value_over(spark, sf_dir, 1997, 15000000)
+    lines, orders, products = jobs.lines(spark, sf_dir), jobs.orders(spark, sf_dir), jobs.products(spark, sf_dir)
+    having = spark.sql(
+        "SELECT o.customer_id, CAST(sum(l.unit_price * l.quantity) AS DECIMAL(38,2)) AS order_value "
+        "FROM {l} l JOIN {o} o ON l.order_id = o.order_id JOIN {p} p ON l.product_id = p.product_id "
+        "WHERE year(o.order_date) = 1997 GROUP BY o.customer_id "
+        "HAVING sum(l.unit_price * l.quantity) > 15000000",
+        l=lines, o=orders, p=products)
+    assert rows_of(got) == rows_of(having)
