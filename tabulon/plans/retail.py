@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabulon.functions.columns import as_date, percent_1dp, share_percent_text
+from tabulon.functions.columns import as_date, percent_1dp, share_percent_text, text_key
 from tabulon.operators.ranking import ranked
 
 ORDER_COLUMNS = (
@@ -112,14 +112,17 @@ ORDER BY nr_of_customers DESC
 """
 
 
-def _state_mode_counts(orders: DataFrame) -> DataFrame:
+def _pair_counts(orders: DataFrame) -> DataFrame:
+    """Order count per (state, mode), NULL states included."""
+    return orders.groupBy("delivery_state", "shipping_mode").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _state_mode_counts(orders: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Order count per (state, mode) for non-NULL states, with the state's total beside it."""
-    pairs = (
-        orders.where(F.col("delivery_state").isNotNull())
-        .groupBy("delivery_state", "shipping_mode")
-        .agg(F.count(F.lit(1)).alias("n"))
+    p = (pairs if pairs is not None else _pair_counts(orders)).where(
+        F.col("delivery_state").isNotNull()
     )
-    return pairs.withColumn("n_state", F.sum("n").over(Window.partitionBy("delivery_state")))
+    return p.withColumn("n_state", F.sum("n").over(Window.partitionBy("delivery_state")))
 
 
 def _big_states(orders: DataFrame, customers_over: int) -> DataFrame:
@@ -186,13 +189,16 @@ ORDER BY 1, 2
 def shipping_share_with_totals(orders: DataFrame, customers_over: int = 100) -> DataFrame:
     """Per (state, mode) counts with state and grand totals and a one-decimal percent share.
 
-    ``total_orders`` counts every order, including NULL and filtered-out states. It is a
-    one-row aggregate, so attaching it is a broadcast of a single row.
+    ``total_orders`` counts every order, including NULL and filtered-out states; it is summed
+    from the same (state, mode) aggregate, so the orders are scanned once for the counts and
+    once for the distinct customers. The total is one row, so attaching it is a broadcast of a
+    single row.
     """
-    total = orders.agg(F.count(F.lit(1)).alias("total_orders"))
+    pairs = _pair_counts(orders)
+    total = pairs.agg(F.sum("n").cast("bigint").alias("total_orders"))
     big = _big_states(orders, customers_over)
     return (
-        _state_mode_counts(orders)
+        _state_mode_counts(orders, pairs)
         .join(big, "delivery_state", "left_semi")
         .crossJoin(F.broadcast(total))
         .select(
@@ -225,20 +231,26 @@ JOIN big ON sm.delivery_state = big.delivery_state CROSS JOIN tot
 def order_context(orders: DataFrame) -> DataFrame:
     """Every order with its city's order count and its state's first order date.
 
-    Cities are keyed by name alone and NULLs form one group, so the aggregates are joined
-    back null-safely.
+    Both figures come from one aggregate per (city, state), which is small: the city count is
+    a window sum over it by city and the first date a window minimum by state. Orders then
+    join that aggregate once, null-safely, because NULL cities and states form groups too.
     """
-    city = orders.groupBy("delivery_city").agg(F.count(F.lit(1)).alias("city_orders"))
-    state = orders.groupBy("delivery_state").agg(F.min("order_date").alias("first_state_order"))
-    o = orders.select("order_id", "order_date", "delivery_city", "delivery_state").alias("o")
-    c, s = city.alias("c"), state.alias("s")
-    return (
-        o.join(c, F.col("o.delivery_city").eqNullSafe(F.col("c.delivery_city")))
-        .join(s, F.col("o.delivery_state").eqNullSafe(F.col("s.delivery_state")))
-        .select(
-            "o.order_id", "o.order_date", "o.delivery_city", "o.delivery_state",
-            "c.city_orders", "s.first_state_order",
-        )
+    pairs = orders.groupBy("delivery_city", "delivery_state").agg(
+        F.count(F.lit(1)).alias("n"), F.min("order_date").alias("first")
+    )
+    context = pairs.select(
+        F.col("delivery_city").alias("c_city"),
+        F.col("delivery_state").alias("c_state"),
+        F.sum("n").over(Window.partitionBy("delivery_city")).alias("city_orders"),
+        F.min("first").over(Window.partitionBy("delivery_state")).alias("first_state_order"),
+    )
+    o = orders.select("order_id", "order_date", "delivery_city", "delivery_state")
+    key = o["delivery_city"].eqNullSafe(context["c_city"]) & o["delivery_state"].eqNullSafe(
+        context["c_state"]
+    )
+    return o.join(context, key).select(
+        "order_id", "order_date", "delivery_city", "delivery_state", "city_orders",
+        "first_state_order",
     )
 
 
@@ -410,8 +422,6 @@ def city_name_variants(orders: DataFrame) -> DataFrame:
     ``delivery_city`` as stored and its ``orders``. Spellings are first reduced to one row per
     (state, city) with their order count, so the normalisation runs once per distinct spelling.
     """
-    from tabulon.functions.columns import text_key
-
     spellings = (
         orders.where(F.col("delivery_city").isNotNull())
         .groupBy("delivery_state", "delivery_city")
