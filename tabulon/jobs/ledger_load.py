@@ -126,7 +126,7 @@ def incremental_load(
     source: DataFrame,
     target_dir: str,
     days_per_batch: int = 1,
-    batches_per_job: int = 128,
+    batches_per_job: int = 366,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Merge every pending batch of ``source`` into ``target_dir`` and return the target.

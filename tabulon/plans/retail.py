@@ -191,22 +191,21 @@ def shipping_share_with_totals(orders: DataFrame, customers_over: int = 100) ->
 
     ``total_orders`` counts every order, including NULL and filtered-out states; it is summed
     from the same (state, mode) aggregate, so the orders are scanned once for the counts and
-    once for the distinct customers. The total is one row, so attaching it is a broadcast of a
-    single row.
+    once for the distinct customers. The total is attached as a
+    scalar subquery, evaluated once.
     """
     pairs = _pair_counts(orders)
-    total = pairs.agg(F.sum("n").cast("bigint").alias("total_orders"))
+    total = pairs.agg(F.sum("n").cast("bigint")).scalar()
     big = _big_states(orders, customers_over)
     return (
         _state_mode_counts(orders, pairs)
         .join(big, "delivery_state", "left_semi")
-        .crossJoin(F.broadcast(total))
         .select(
             "delivery_state",
             "shipping_mode",
             F.col("n").alias("orders_ds_sm"),
             F.col("n_state").alias("orders_ds"),
-            "total_orders",
+            total.alias("total_orders"),
             percent_1dp(F.col("n"), F.col("n_state")).alias("ds_ratio_percent"),
         )
     )
@@ -293,14 +292,14 @@ def order_count_histogram(orders: DataFrame) -> DataFrame:
     """Percent of customers having each number of orders, one decimal place.
 
     The NULL-customer group contributes its count value but no customer. The customer total
-    is a one-row aggregate attached by broadcast.
+    is a scalar subquery over the per-customer counts, evaluated once.
     """
     per = _orders_per_customer(orders)
     hist = per.groupBy("orders").agg(F.count("customer_id").alias("customers"))
-    total = per.agg(F.count("customer_id").alias("total"))
-    return hist.crossJoin(F.broadcast(total)).select(
+    total = per.agg(F.count("customer_id")).scalar()
+    return hist.select(
         "orders",
-        F.coalesce(percent_1dp(F.col("customers"), F.col("total")), F.lit(0).cast("decimal(5,1)"))
+        F.coalesce(percent_1dp(F.col("customers"), total), F.lit(0).cast("decimal(5,1)"))
         .alias("prc_distribution_of_customers"),
     )
 
