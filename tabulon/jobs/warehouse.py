@@ -52,16 +52,28 @@ def read_typed_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def same_bag(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
+def compare_bags(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
+    """Row counts of ``a`` and ``b`` and whether they hold the same rows as bags.
 
-    One shuffle: rows are tagged +1 and -1, grouped on every column (NULLs group together) and
-    any group whose tags do not cancel is a difference.
+    One shuffle: rows are tagged by side, grouped on every column (NULLs group together) and
+    counted per side; the bags are equal when no group's two counts differ.
     """
     cols = a.columns
-    tagged = a.withColumn("__side", F.lit(1)).unionByName(b.select(*cols).withColumn("__side", F.lit(-1)))
-    diff = tagged.groupBy(*cols).agg(F.sum("__side").alias("d")).where(F.col("d") != 0)
-    return diff.isEmpty()
+    tagged = a.withColumn("__a", F.lit(1)).withColumn("__b", F.lit(0)).unionByName(
+        b.select(*cols).withColumn("__a", F.lit(0)).withColumn("__b", F.lit(1))
+    )
+    groups = tagged.groupBy(*cols).agg(F.sum("__a").alias("na"), F.sum("__b").alias("nb"))
+    row = groups.agg(
+        F.coalesce(F.sum("na"), F.lit(0)).alias("na"),
+        F.coalesce(F.sum("nb"), F.lit(0)).alias("nb"),
+        F.count_if(F.col("na") != F.col("nb")).alias("diff"),
+    ).first()
+    return int(row.na), int(row.nb), row.diff == 0
+
+
+def same_bag(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows with the same multiplicities."""
+    return compare_bags(a, b)[2]
 
 
 def table_roundtrip(
@@ -78,7 +90,7 @@ def table_roundtrip(
         path = f"{out}/{name}"
         write_typed_table(src, name, path)
         back = read_typed_table(spark, name, path)
-        rows.append((name, src.count(), back.count(), same_bag(src, back)))
+        rows.append((name, *compare_bags(src, back)))
     return spark.createDataFrame(
         rows, "table_name string, rows_written bigint, rows_read bigint, same_rows boolean"
     )

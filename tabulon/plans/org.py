@@ -3,12 +3,13 @@
 Input ``employees`` has ``employee_id`` (unique), ``first_name``, ``role``, ``manager_id`` (NULL
 for the roots) and ``hourly_rate``.
 
-The downward walk is a recursive common table expression: the roots are the anchor and each
-step joins the previous level to its direct reports, one join per level, until a level comes
-back empty. Members of a reporting cycle can never be reached from a root, so they and
-everyone below them are simply absent from the walk. Employees the walk misses are classified
-by pointer doubling: every round squares the "manager of" function with one self join, so
-chains of length up to n are resolved in log2(n) rounds instead of n.
+Two ways of walking the tree are used. Levels and reporting paths, which have a depth limit,
+use pointer doubling upward: every round squares the "manager of" function with one self join,
+so a depth limit of 100 needs 7 rounds instead of one join per level. The span of control,
+which has no depth limit and carries the full chain of ids, uses a recursive common table
+expression walking down from the roots, one join per level, until a level comes back empty.
+Members of a reporting cycle can never be reached from a root, so they and everyone below them
+are absent from both walks. Unreachable employees are classified by pointer doubling too.
 """
 
 from __future__ import annotations
@@ -63,10 +64,52 @@ def walk(employees: DataFrame, max_depth: int | None = 100, sep: str = " > ") ->
     return employees.sparkSession.sql(query, args={"sep": sep, "depth": depth}, emp=emp)
 
 
+def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataFrame:
+    """Employees within ``max_depth`` of a root, with ``level`` and ``reporting_path``.
+
+    Pointer doubling upward: each row holds its ``hop`` (initially its manager), the steps
+    taken so far and the names from just below ``hop`` down to itself. Every round joins each
+    row to its hop's row, doubling the distance jumped; a hop that passes a root becomes NULL,
+    which marks the row as placed. After ceil(log2(max_depth + 1)) rounds everything within
+    the depth limit is placed. Rows that already lie deeper than the limit are dropped as soon
+    as that is known, so paths stay bounded even inside reporting cycles, and rows that never
+    reach a root (cycles, orphans, and anything deeper than the limit) are absent.
+    """
+    rounds = math.ceil(math.log2(max_depth + 1)) if max_depth > 0 else 0
+    ensure_checkpoint_dir(employees.sparkSession)
+    state = employees.select(
+        "employee_id", "first_name", "role", "manager_id",
+        F.col("manager_id").alias("hop"),
+        F.when(F.col("manager_id").isNull(), 0).otherwise(1).alias("level"),
+        F.col("first_name").cast("string").alias("reporting_path"),
+    )
+    for i in range(rounds):
+        up = state.select(
+            F.col("employee_id").alias("up_id"), F.col("hop").alias("up_hop"),
+            F.col("level").alias("up_level"), F.col("reporting_path").alias("up_path"),
+        )
+        met = F.col("up_id").isNotNull()
+        state = (
+            state.join(up, state["hop"] == up["up_id"], "left")
+            .select(
+                "employee_id", "first_name", "role", "manager_id",
+                F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
+                F.when(met, F.col("level") + F.col("up_level")).otherwise(F.col("level"))
+                .alias("level"),
+                F.when(met, F.concat(F.col("up_path"), F.lit(sep), F.col("reporting_path")))
+                .otherwise(F.col("reporting_path")).alias("reporting_path"),
+            )
+            .where(F.col("level") <= max_depth)
+        )
+        if i % 3 == 2 and i < rounds - 1:
+            state = state.checkpoint()
+    return state.where(F.col("hop").isNull()).drop("hop")
+
+
 def org_levels(employees: DataFrame, max_depth: int = 100) -> DataFrame:
     """Each reachable employee's depth below the top, sorted by level then manager."""
     return (
-        walk(employees, max_depth)
+        climb(employees, max_depth)
         .select("employee_id", "first_name", "role", "manager_id", F.col("level").cast("int"))
         .orderBy("level", "manager_id")
     )
@@ -75,7 +118,7 @@ def org_levels(employees: DataFrame, max_depth: int = 100) -> DataFrame:
 def org_paths(employees: DataFrame, sep: str = " > ", max_depth: int = 100) -> DataFrame:
     """Each reachable employee's chain of names from the top down, sorted by level then path."""
     return (
-        walk(employees, max_depth, sep)
+        climb(employees, max_depth, sep)
         .select(
             "employee_id", "first_name", "manager_id", F.col("level").cast("int"),
             "reporting_path",
