@@ -118,3 +118,57 @@ def test_like_is_case_sensitive_whole_string_with_escapes(spark):
     assert ids("%Reg") == ["a"]
     assert ids("Pizza _eg%") == ["a", "b"]
     assert ids("100\\%%") == ["d"]
+
+
+def _recipes(spark, rows):
+    return spark.createDataFrame(rows, "row_id bigint, recipe_id string, ing_id string, quantity int")
+
+
+def _ingredients(spark, rows):
+    return spark.createDataFrame(
+        rows, "ing_id string, ing_name string, ing_weight int, ing_meas string, ing_price decimal(5,2)")
+
+
+def test_unknown_item_zero_weight_and_repeated_recipe_line(spark):
+    t = dt.datetime(2024, 1, 1, 12)
+    lines = _lines(spark, [(1, "1", t, "it_1", 3, 1, False, None), (2, "2", t, "IT_1", 2, 1, False, None)])
+    recipes = _recipes(spark, [(1, "SKU1", "ING1", 10), (2, "SKU1", "ING1", 10), (3, "SKU1", "ING0", 5)])
+    ingredients = _ingredients(spark, [("ING1", "Flour", 1000, "grams", Decimal("2.00")),
+                                       ("ING0", "Air", 0, "grams", Decimal("1.00"))])
+    rows = rs.ingredient_cost(lines, _menu(spark), recipes, ingredients).collect()
+    by_ing = {r.ing_id: r for r in rows}
+    assert by_ing["ING1"].order_quantity == 6 and by_ing["ING1"].ordered_weight == 60
+    assert by_ing["ING0"].unit_cost is None and by_ing["ING0"].ingredient_cost is None
+    unknown = by_ing[None]
+    assert unknown.item_name is None and unknown.order_quantity == 2 and unknown.ing_name is None
+
+
+def test_missing_and_doubled_stock_rows(spark):
+    t = dt.datetime(2024, 1, 1, 12)
+    lines = _lines(spark, [(1, "1", t, "it_1", 2, 1, False, None)])
+    recipes = _recipes(spark, [(1, "SKU1", "ING1", 10), (2, "SKU1", "ING2", 5)])
+    ingredients = _ingredients(spark, [("ING1", "Flour", 1000, "grams", Decimal("2.00")),
+                                       ("ING2", "Salt", 500, "grams", Decimal("1.00"))])
+    stock = spark.createDataFrame([(1, "ING2", 1), (2, "ING2", 3)],
+                                  "inv_id bigint, item_id string, quantity int")
+    rows = sorted((r.ing_name, r.ordered_weight, r.total_inv_weight, r.remaining_weight)
+                  for r in rs.stock_remaining(lines, _menu(spark), recipes, ingredients,
+                                              stock).collect())
+    assert rows == [("Flour", 20, None, None), ("Salt", 10, 500, 490), ("Salt", 10, 1500, 1490)]
+    flagged = {r.ing_name for r in rs.reorder_list(
+        rs.stock_remaining(lines, _menu(spark), recipes, ingredients, stock)).collect()}
+    assert flagged == {"Flour"}
+
+
+def test_three_days_of_two_shifts(spark):
+    rota = spark.createDataFrame(
+        [(i * 2 + k, f"r{i}", dt.datetime(2024, 5, 1 + i), f"s{k}", "Day", start, end, 1)
+         for i in range(3)
+         for k, (start, end) in enumerate([("12:00:00", "16:00:00"), ("18:00:00", "22:30:00")])],
+        "row_id bigint, rota_id string, date timestamp_ntz, shift_id string, day_of_week string, "
+        "start_time string, end_time string, staff_id bigint")
+    emp = spark.createDataFrame([(1, "Ann", "Lee", "Cook", 9, Decimal("17.25"))],
+                                "employee_id bigint, first_name string, last_name string, "
+                                "role string, manager_id bigint, hourly_rate decimal(5,2)")
+    row = rs.labour_cost(rota, emp).collect()[0]
+    assert row.hours == pytest.approx(25.5) and row.labour_cost == pytest.approx(439.875)

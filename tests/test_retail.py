@@ -106,3 +106,27 @@ def test_order_context_keeps_null_city_group(spark):
     got = {r.order_id: (r.city_orders, r.first_state_order)
            for r in rt.order_context(orders).collect()}
     assert got == {1: (2, d1), 2: (2, d2), 3: (1, d1)}
+
+
+def test_mid_volume_range_is_inclusive(spark):
+    d = dt.date(2020, 1, 1)
+    rows, oid = [], 0
+    for city, n in [("A", 4), ("B", 5), ("C", 200), ("D", 201)]:
+        for i in range(n):
+            oid += 1
+            rows.append((oid, i % 7, d, "Express", city, "S"))
+    got = {r.delivery_city for r in rt.mid_volume_cities(_orders(spark, rows)).collect()}
+    assert got == {"B", "C"}
+
+
+def test_forecast_ties(spark):
+    forecast = spark.createDataFrame(
+        [(1, Decimal("9.00"), 1996), (2, Decimal("9.00"), 1995), (3, Decimal("7.00"), 1995)],
+        "cost_forecast_id long, cost_forecast decimal(12,2), cost_year int")
+    got = [(r.row_number_ranking, r.rank_ranking, r.dense_rank_ranking)
+           for r in rt.forecast_ranks(forecast, partitions=2).orderBy("cost_forecast_id").collect()]
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 3, 2)]
+    by_year = {r.cost_forecast_id: (r.year_rank, r.cost_date)
+               for r in rt.forecast_ranks_by_year(forecast, partitions=2).collect()}
+    assert by_year == {1: (1, dt.date(1996, 1, 1)), 2: (1, dt.date(1995, 1, 1)),
+                       3: (2, dt.date(1995, 1, 1))}
