@@ -422,10 +422,11 @@ def quality_checks(
 ) -> DataFrame:
     """One row per ledger load check: ``check_name, violations, passed``.
 
-    The three whole-ledger checks derive from one aggregate of exact rows (all seven columns):
-    its groups give the exact-repeat count directly, regrouped by the five key columns they
-    give the duplicate keys, and their account ids give the unmapped accounts. All three
-    branches read the same shuffle, which Spark computes once and reuses.
+    The whole-ledger checks derive from one aggregate of exact rows (all seven columns): its
+    groups give the exact-repeat count directly and, regrouped by the five key columns, the
+    duplicate keys; Spark computes that shuffle once and reuses it for both. The unmapped
+    check asks for the account ids of those groups, which Catalyst reduces to a one-column
+    scan with a map-side distinct.
     """
     all_cols = postings.columns
     exact = postings.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("n"))
