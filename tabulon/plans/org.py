@@ -73,7 +73,9 @@ def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataF
     which marks the row as placed. After ceil(log2(max_depth + 1)) rounds everything within
     the depth limit is placed. Rows that already lie deeper than the limit are dropped as soon
     as that is known, so paths stay bounded even inside reporting cycles, and rows that never
-    reach a root (cycles, orphans, and anything deeper than the limit) are absent.
+    reach a root (cycles, orphans, and anything deeper than the limit) are absent. Placed rows
+    take no further part in the join (they are only looked up), so the join shrinks every round
+    and never gathers the NULL hops of placed rows into one task.
     """
     rounds = math.ceil(math.log2(max_depth + 1)) if max_depth > 0 else 0
     ensure_checkpoint_dir(employees.sparkSession)
@@ -89,8 +91,10 @@ def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataF
             F.col("level").alias("up_level"), F.col("reporting_path").alias("up_path"),
         )
         met = F.col("up_id").isNotNull()
-        state = (
-            state.join(up, state["hop"] == up["up_id"], "left")
+        placed = state.where(F.col("hop").isNull())
+        moving = state.where(F.col("hop").isNotNull())
+        moved = (
+            moving.join(up, moving["hop"] == up["up_id"], "left")
             .select(
                 "employee_id", "first_name", "role", "manager_id",
                 F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
@@ -101,6 +105,7 @@ def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataF
             )
             .where(F.col("level") <= max_depth)
         )
+        state = placed.unionByName(moved)
         if i % 3 == 2 and i < rounds - 1:
             state = state.checkpoint()
     return state.where(F.col("hop").isNull()).drop("hop")
@@ -189,12 +194,14 @@ def org_unreachable(employees: DataFrame) -> DataFrame:
             F.col("low").alias("up_low"),
         )
         met = F.col("up_id").isNotNull()
-        state = state.join(up, state["hop"] == up["up_id"], "left").select(
+        placed = state.where(F.col("hop").isNull())
+        moving = state.where(F.col("hop").isNotNull())
+        state = placed.unionByName(moving.join(up, moving["hop"] == up["up_id"], "left").select(
             "employee_id",
             "manager_id",
             F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
             F.when(met, F.least("low", "up_low")).otherwise(F.col("low")).alias("low"),
-        )
+        ))
         if i % 3 == 2:
             state = state.checkpoint()
     state = state.checkpoint()
