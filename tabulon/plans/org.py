@@ -106,7 +106,7 @@ def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataF
             .where(F.col("level") <= max_depth)
         )
         state = placed.unionByName(moved)
-        if i % 3 == 2 and i < rounds - 1:
+        if i % 2 == 1 and i < rounds - 1:
             state = state.checkpoint()
     return state.where(F.col("hop").isNull()).drop("hop")
 
@@ -202,7 +202,7 @@ def org_unreachable(employees: DataFrame) -> DataFrame:
             F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
             F.when(met, F.least("low", "up_low")).otherwise(F.col("low")).alias("low"),
         ))
-        if i % 3 == 2:
+        if i % 2 == 1:
             state = state.checkpoint()
     state = state.checkpoint()
     cut = state.where(F.col("hop").isNotNull())
