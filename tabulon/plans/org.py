@@ -3,13 +3,13 @@
 Input ``employees`` has ``employee_id`` (unique), ``first_name``, ``role``, ``manager_id`` (NULL
 for the roots) and ``hourly_rate``.
 
-Two ways of walking the tree are used. Levels and reporting paths, which have a depth limit,
-use pointer doubling upward: every round squares the "manager of" function with one self join,
-so a depth limit of 100 needs 7 rounds instead of one join per level. The span of control,
-which has no depth limit and carries the full chain of ids, uses a recursive common table
-expression walking down from the roots, one join per level, until a level comes back empty.
+All reports walk the tree by pointer doubling upward: every round squares the "manager of"
+function with one self join, so a depth limit of 100 needs 7 rounds instead of one join per
+level. Levels and reporting paths carry the steps and names climbed; the span of control
+carries subtree sums down the same pointers; unreachable employees carry the smallest id met.
 Members of a reporting cycle can never be reached from a root, so they and everyone below them
-are absent from both walks. Unreachable employees are classified by pointer doubling too.
+are absent from the first three. ``walk`` states the same tree walk as a recursive common table
+expression, one join per level, for callers who want it in SQL form.
 """
 
 from __future__ import annotations
@@ -38,30 +38,27 @@ def _allow_rows(employees: DataFrame) -> None:
         spark.conf.set(_ROW_LIMIT_CONF, str(needed))
 
 
-def walk(employees: DataFrame, max_depth: int | None = 100, sep: str = " > ") -> DataFrame:
-    """Every employee reachable from a root, with ``level``, ``reporting_path`` and ``chain``.
+def walk(employees: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Every employee reachable from a root, with its ``level`` (roots are level 0).
 
-    ``reporting_path`` joins first names from the root down with ``sep`` and is NULL when any
-    name on the chain is NULL. ``chain`` is the array of employee ids from the root down to the
-    employee itself. Employees deeper than ``max_depth`` are dropped.
+    A recursive common table expression: the roots are the anchor and each step joins the
+    previous level to its direct reports, until a level comes back empty. Employees deeper
+    than ``max_depth`` (default: no limit) are dropped.
     """
     _allow_rows(employees)
     depth = UNBOUNDED_DEPTH if max_depth is None else max_depth
-    emp = employees.select("employee_id", "first_name", "role", "manager_id", "hourly_rate")
+    emp = employees.select("employee_id", "manager_id", "hourly_rate")
     query = f"""
-        WITH RECURSIVE w (employee_id, first_name, role, manager_id, hourly_rate, level,
-                          reporting_path, chain) MAX RECURSION LEVEL {depth + 2} AS (
-          SELECT employee_id, first_name, role, manager_id, hourly_rate, 0,
-                 CAST(first_name AS STRING), array(employee_id)
-          FROM {{emp}} WHERE manager_id IS NULL
+        WITH RECURSIVE w (employee_id, manager_id, hourly_rate, level)
+             MAX RECURSION LEVEL {depth + 2} AS (
+          SELECT employee_id, manager_id, hourly_rate, 0 FROM {{emp}} WHERE manager_id IS NULL
           UNION ALL
-          SELECT e.employee_id, e.first_name, e.role, e.manager_id, e.hourly_rate, w.level + 1,
-                 concat(w.reporting_path, :sep, e.first_name), array_append(w.chain, e.employee_id)
+          SELECT e.employee_id, e.manager_id, e.hourly_rate, w.level + 1
           FROM {{emp}} e JOIN w ON e.manager_id = w.employee_id
           WHERE w.level < :depth)
         SELECT * FROM w
     """
-    return employees.sparkSession.sql(query, args={"sep": sep, "depth": depth}, emp=emp)
+    return employees.sparkSession.sql(query, args={"depth": depth}, emp=emp)
 
 
 def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataFrame:
@@ -135,35 +132,66 @@ def org_paths(employees: DataFrame, sep: str = " > ", max_depth: int = 100) -> D
 def org_span_of_control(employees: DataFrame) -> DataFrame:
     """Direct reports, all reports below, and their summed hourly rate, per reachable employee.
 
-    Every employee contributes one row to each of its ancestors (the chain without itself),
-    so the work is the sum of depths; the aggregates are map-side partial, so a manager with a
-    third of the organisation below it is still spread over all tasks.
+    Subtree sums by pointer doubling. Round k holds, per employee, its 2^k-th manager up
+    (``hop``, NULL once the climb passes a root) and the head count and summed rate of its own
+    subtree down to 2^k - 1 levels below it. The subtree down to 2^(k+1) - 1 levels adds, to
+    those sums, the sums of every employee whose 2^k-th manager it is, so one grouped sum by
+    ``hop`` and one self join per round double the depth covered. Work per round is linear
+    in the staff, the number of rounds is logarithmic in the depth, and no employee is paired
+    with all of its ancestors, so a long chain costs no more than a flat team. The sums by
+    ``hop`` are partial aggregates, so a manager with a third of the organisation below it is
+    still spread over all tasks.
+
+    The climb stops once no hop moved onto another employee; cycles keep moving, so the round
+    count is also capped at what covers the longest possible chain. Employees whose hop is
+    still set at the end never reach a root (reporting cycles, missing managers and everyone
+    below them) and are left out; their sums only ever flow to each other.
     """
-    reached = walk(employees, None)
-    above = reached.select(
-        F.explode(F.slice("chain", 1, F.size("chain") - 1)).alias("employee_id"),
-        "manager_id",
-        "hourly_rate",
-    )
-    below = above.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("total_reports"),
-        F.sum("hourly_rate").alias("team_hourly_rate"),
-    )
-    direct = (
-        reached.where(F.col("manager_id").isNotNull())
-        .groupBy(F.col("manager_id").alias("employee_id"))
-        .agg(F.count(F.lit(1)).alias("direct_reports"))
+    spark = employees.sparkSession
+    ensure_checkpoint_dir(spark)
+    rate = F.coalesce(F.col("hourly_rate"), F.lit(0)).cast("decimal(38,2)")
+    state = employees.select(
+        "employee_id",
+        F.col("manager_id").alias("hop"),
+        F.lit(1).cast("bigint").alias("heads"),
+        rate.alias("own_rate"),
+        rate.alias("team_rate"),
+        F.lit(None).cast("bigint").alias("direct_reports"),
     )
-    return (
-        reached.select("employee_id")
-        .join(direct, "employee_id", "left")
-        .join(below, "employee_id", "left")
-        .select(
+    rounds = max(1, math.ceil(math.log2(employees.count() + 1)) + 1)
+    for k in range(rounds):
+        below = (
+            state.where(F.col("hop").isNotNull())
+            .groupBy(F.col("hop").alias("employee_id"))
+            .agg(F.sum("heads").alias("add_heads"), F.sum("team_rate").alias("add_rate"))
+        )
+        grown = state.join(below, "employee_id", "left").select(
+            "employee_id", "hop", "own_rate",
+            (F.col("heads") + F.coalesce("add_heads", F.lit(0))).alias("heads"),
+            (F.col("team_rate") + F.coalesce("add_rate", F.lit(0)))
+            .cast("decimal(38,2)").alias("team_rate"),
+            (F.coalesce("add_heads", F.lit(0)) if k == 0 else F.col("direct_reports"))
+            .cast("bigint").alias("direct_reports"),
+        )
+        up = state.select(F.col("employee_id").alias("up_id"), F.col("hop").alias("up_hop"))
+        placed = grown.where(F.col("hop").isNull()).withColumn("moved", F.lit(False))
+        moving = grown.where(F.col("hop").isNotNull())
+        met = F.col("up_id").isNotNull()
+        climbed = moving.join(up, moving["hop"] == up["up_id"], "left").select(
             "employee_id",
-            F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
-            F.coalesce("total_reports", F.lit(0)).cast("bigint").alias("total_reports"),
-            F.coalesce("team_hourly_rate", F.lit(0)).cast("decimal(38,2)").alias("team_hourly_rate"),
+            F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
+            "heads", "own_rate", "team_rate", "direct_reports",
+            (met & F.col("up_hop").isNotNull()).alias("moved"),
         )
+        state = placed.unionByName(climbed).checkpoint()
+        if state.where("moved").isEmpty():
+            break
+        state = state.drop("moved")
+    return state.where(F.col("hop").isNull()).select(
+        "employee_id",
+        "direct_reports",
+        (F.col("heads") - 1).alias("total_reports"),
+        (F.col("team_rate") - F.col("own_rate")).cast("decimal(38,2)").alias("team_hourly_rate"),
     )
 
 

@@ -84,3 +84,25 @@ def test_two_roots_orphan_cycle_and_null_name(spark):
     bad = {r.employee_id: (r.reason, r.blocking_id) for r in org.org_unreachable(emp).collect()}
     assert bad == {5: ("orphan", 99), 6: ("cycle", 6), 7: ("cycle", 6), 8: ("cycle", 6)}
     assert [r.employee_id for r in org.org_levels(emp, max_depth=1).collect()] == [1, 2, 3, 9]
+
+
+def test_recursive_walk_matches_pointer_doubling_levels(spark):
+    emp = _emp(spark, [
+        (1, "Ann", "A", "CEO", None, None), (2, "Bo", "B", "Lead", 1, Decimal("20.00")),
+        (3, "Cy", "C", "Cook", 2, Decimal("15.00")), (4, "Di", "D", "Cook", 3, None),
+        (5, "Ed", "E", "Cook", 77, Decimal("14.00")),
+    ])
+    walked = {(r.employee_id, r.level) for r in org.walk(emp).collect()}
+    climbed = {(r.employee_id, r.level) for r in org.climb(emp).collect()}
+    assert walked == climbed == {(1, 0), (2, 1), (3, 2), (4, 3)}
+    assert {r.employee_id for r in org.walk(emp, max_depth=1).collect()} == {1, 2}
+
+
+def test_span_of_control_on_a_long_chain(spark):
+    # A single chain 70 deep: every employee's team is everyone below it.
+    rows = [(1, "E1", "L", "Boss", None, Decimal("1.00"))]
+    rows += [(i, f"E{i}", "L", "Cook", i - 1, Decimal("1.00")) for i in range(2, 71)]
+    span = {r.employee_id: (r.direct_reports, r.total_reports, r.team_hourly_rate)
+            for r in org.org_span_of_control(_emp(spark, rows)).collect()}
+    assert span == {i: (0 if i == 70 else 1, 70 - i, Decimal(70 - i).quantize(Decimal("0.01")))
+                    for i in range(1, 71)}
