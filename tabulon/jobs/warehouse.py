@@ -17,10 +17,13 @@ from tabulon.session import new_run_dir
 from tabulon.sources.csv_locale import load_regional_csv
 from tabulon.sources.tables import OWN_TABLES, SCHEMAS, read_table
 
-# Partition column of each large table: (name, type, expression builder).
+# Partition column of each large table: (name, type, expression builder). Till lines are
+# partitioned by month, not day: a day folder per calendar day makes a thousand small files
+# per table copy at any scale, while a month still prunes date-range reads and the rebalance
+# hint splits a large month over as many files as its size needs.
 PARTITIONING: dict[str, tuple[str, str, Callable[[], Column]]] = {
     "gl_postings": ("posting_month", "string", lambda: year_month("posting_date")),
-    "pos_order_lines": ("created_date", "date", lambda: F.to_date("created_at")),
+    "pos_order_lines": ("created_month", "string", lambda: year_month("created_at")),
     "shop_orders": ("order_year", "int", lambda: F.year("order_date")),
 }
 

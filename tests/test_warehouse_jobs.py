@@ -23,7 +23,7 @@ def test_roundtrip_keeps_every_table(spark, odd_dir, tmp_path):
     for r in rows:
         assert r.same_rows and r.rows_written == r.rows_read, r
     assert os.path.isdir(f"{tmp_path}/gl_postings/posting_month=2024-01")
-    assert any(p.startswith("created_date=") for p in os.listdir(f"{tmp_path}/pos_order_lines"))
+    assert any(p.startswith("created_month=") for p in os.listdir(f"{tmp_path}/pos_order_lines"))
     assert any(p.startswith("order_year=") for p in os.listdir(f"{tmp_path}/shop_orders"))
 
 
