@@ -7,6 +7,7 @@ and never overwrite or delete anything they did not create in the same run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,17 @@ def same_bag(a: DataFrame, b: DataFrame) -> bool:
     return compare_bags(a, b)[2]
 
 
+def for_each_table(fn: Callable[[str], tuple], tables: tuple[str, ...], parallel: int = 8) -> list:
+    """``fn(name)`` for every table, in table order, with up to ``parallel`` running at once.
+
+    Each call runs its own Spark jobs; submitting them from several driver threads lets the
+    small dimension tables share the executors with the large ones instead of queueing
+    behind them one job at a time.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return list(pool.map(fn, tables))
+
+
 def table_roundtrip(
     spark: SparkSession,
     data_dir: str,
@@ -87,13 +99,15 @@ def table_roundtrip(
 ) -> DataFrame:
     """Write every table typed (the three large ones partitioned), read it back and compare."""
     out = out_dir or new_run_dir(spark, "table_roundtrip")
-    rows = []
-    for name in tables:
+
+    def one(name: str) -> tuple:
         src = read_table(spark, data_dir, name)
         path = f"{out}/{name}"
         write_typed_table(src, name, path)
         back = read_typed_table(spark, name, path)
-        rows.append((name, *compare_bags(src, back)))
+        return (name, *compare_bags(src, back))
+
+    rows = for_each_table(one, tables)
     return spark.createDataFrame(
         rows, "table_name string, rows_written bigint, rows_read bigint, same_rows boolean"
     )
@@ -111,8 +125,8 @@ def csv_locale_load(
     ``<out_dir>/rejects/<table>``. Returns ``table_name, rows_loaded, rows_rejected``.
     """
     out = out_dir or new_run_dir(spark, "csv_locale_load")
-    rows = []
-    for name in tables:
+
+    def one(name: str) -> tuple:
         good, rejects, converted = load_regional_csv(
             spark, f"{csv_dir}/{name}.csv", StructType.fromDDL(SCHEMAS[name]), name, keep=True
         )
@@ -121,7 +135,9 @@ def csv_locale_load(
         converted.unpersist()
         loaded = spark.read.parquet(f"{out}/{name}").count()
         rejected = spark.read.parquet(f"{out}/rejects/{name}").select("row_key").distinct().count()
-        rows.append((name, loaded, rejected))
+        return (name, loaded, rejected)
+
+    rows = for_each_table(one, tables)
     return spark.createDataFrame(
         rows, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )
