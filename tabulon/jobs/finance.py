@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabulon.plans import finance as fin
 from tabulon.plans.forecast import revenue_forecast
-from tabulon.session import new_run_dir
+from tabulon.session import new_run_dir, run_concurrently
 from tabulon.sources.tables import read_table
 
 REQUIRED = (fin.ACTUAL, fin.BUDGET, fin.FORECAST)
@@ -148,19 +148,23 @@ def ledger_month_close(
     month's year; write the three data-quality results (missing scenarios, duplicate keys,
     unmapped accounts); publish the wide reporting view; write the Actual P&L of the month and
     the month's budget variance, which is returned. Each output is a Parquet table under
-    ``out_dir``; small results are written as one file.
+    ``out_dir``; small results are written as one file. The outputs do not depend on each
+    other, so their writes run concurrently, each with its own pruned scan of the ledger.
     """
     out = out_dir or new_run_dir(spark, f"ledger_month_close/{month}")
     p, a, c = _ledger(spark, data_dir)
     year = month.split("-")[0]
-    _write(fin.control_totals(p, f"{year}-01-01").coalesce(1), f"{out}/control_totals")
-    _write(fin.missing_scenarios(p, month, REQUIRED).coalesce(1), f"{out}/missing_scenarios")
-    _write(fin.duplicate_keys(p), f"{out}/duplicate_keys")
-    _write(fin.unmapped_accounts(p, a).coalesce(1), f"{out}/unmapped_accounts")
     fin.publish_view(fin.finance_wide_view(p, a, c), view_name)
-    _write(fin.pnl_by_line(p, a, month, fin.ACTUAL).coalesce(1), f"{out}/pnl_by_line")
-    variance = _write(fin.budget_variance_pct(p, a, month).coalesce(1), f"{out}/budget_variance")
-    return variance.orderBy("pnl_line")
+    outputs = [
+        (fin.control_totals(p, f"{year}-01-01").coalesce(1), "control_totals"),
+        (fin.missing_scenarios(p, month, REQUIRED).coalesce(1), "missing_scenarios"),
+        (fin.duplicate_keys(p), "duplicate_keys"),
+        (fin.unmapped_accounts(p, a).coalesce(1), "unmapped_accounts"),
+        (fin.pnl_by_line(p, a, month, fin.ACTUAL).coalesce(1), "pnl_by_line"),
+        (fin.budget_variance_pct(p, a, month).coalesce(1), "budget_variance"),
+    ]
+    written = run_concurrently(lambda o: _write(o[0], f"{out}/{o[1]}"), outputs)
+    return written[-1].orderBy("pnl_line")
 
 
 def revenue_forecast_model(

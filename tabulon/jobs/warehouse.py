@@ -7,14 +7,13 @@ and never overwrite or delete anything they did not create in the same run.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulon.functions.columns import year_month
-from tabulon.session import new_run_dir
+from tabulon.session import new_run_dir, run_concurrently
 from tabulon.sources.csv_locale import load_regional_csv
 from tabulon.sources.tables import OWN_TABLES, SCHEMAS, read_table
 
@@ -80,17 +79,6 @@ def same_bag(a: DataFrame, b: DataFrame) -> bool:
     return compare_bags(a, b)[2]
 
 
-def for_each_table(fn: Callable[[str], tuple], tables: tuple[str, ...], parallel: int = 8) -> list:
-    """``fn(name)`` for every table, in table order, with up to ``parallel`` running at once.
-
-    Each call runs its own Spark jobs; submitting them from several driver threads lets the
-    small dimension tables share the executors with the large ones instead of queueing
-    behind them one job at a time.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        return list(pool.map(fn, tables))
-
-
 def table_roundtrip(
     spark: SparkSession,
     data_dir: str,
@@ -107,7 +95,7 @@ def table_roundtrip(
         back = read_typed_table(spark, name, path)
         return (name, *compare_bags(src, back))
 
-    rows = for_each_table(one, tables)
+    rows = run_concurrently(one, tables)
     return spark.createDataFrame(
         rows, "table_name string, rows_written bigint, rows_read bigint, same_rows boolean"
     )
@@ -137,7 +125,7 @@ def csv_locale_load(
         rejected = spark.read.parquet(f"{out}/rejects/{name}").select("row_key").distinct().count()
         return (name, loaded, rejected)
 
-    rows = for_each_table(one, tables)
+    rows = run_concurrently(one, tables)
     return spark.createDataFrame(
         rows, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )

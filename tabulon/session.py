@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,15 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     root = (base or f"{checkpoint_root(spark)}/tabulon").rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_concurrently(fn: Callable, items: Iterable, parallel: int = 8) -> list:
+    """``fn(item)`` for every item, results in item order, up to ``parallel`` at once.
+
+    For independent outputs of one job (a table per source, a report per file): each call
+    runs its own Spark jobs, and submitting them from several driver threads lets small
+    outputs share the executors with large ones instead of queueing one job at a time.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        return list(pool.map(fn, items))
