@@ -38,6 +38,7 @@ def ranked(
     tiebreak: Sequence[str],
     outputs: Mapping[str, tuple[str, int]],
     partitions: int | None = None,
+    rank_type: str = "bigint",
 ) -> DataFrame:
     """Add global ranking columns to ``df``.
 
@@ -47,7 +48,9 @@ def ranked(
     ``(kind, k)``: kind ``"row_number"`` (k ignored), ``"rank"`` or ``"dense_rank"`` over the
     first ``k`` keys, or ``"group_rank"``, the rank over the first ``k`` keys within groups of
     equal first ``k - 1`` keys. ``partitions`` is the number of ranges (default: the session's
-    shuffle partition count).
+    shuffle partition count). ``rank_type`` is the type of the new columns: ``bigint`` holds
+    any table size; ``int`` (Spark's own window rank type) fails under ANSI arithmetic past
+    2^31 - 1 rows instead of wrapping.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,5 +114,5 @@ def ranked(
             expr = rank_col[k] - rank_col[k - 1] + 1 if k > 1 else rank_col[k]
         else:
             raise ValueError(f"unknown ranking kind {kind!r}")
-        out = out.withColumn(name, expr.cast("int"))
+        out = out.withColumn(name, expr.cast(rank_type))
     return out.select(*df.columns, *outputs.keys())

@@ -353,7 +353,7 @@ def returns_with_customer(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Every returned order with its customer; NULL customer when the order is unknown.
 
     ``orders`` has ``order_id, customer_id``; ``returns`` has ``order_id, next_order_free``.
-    Written as a left join from the returns (the reference's right join, turned around).
+    Written as a left join from the returns (the right join from orders, turned around).
     """
     o = orders.select(F.col("order_id").alias("o_id"), "customer_id")
     return returns.join(o, returns["order_id"] == o["o_id"], "left").select(
@@ -372,6 +372,7 @@ def _forecast_ranking(forecast: DataFrame, partitions: int | None) -> DataFrame:
             "dense_rank_ranking": ("dense_rank", 1),
         },
         partitions,
+        rank_type="int",
     )
 
 
@@ -402,6 +403,7 @@ def forecast_ranks_by_year(forecast: DataFrame, partitions: int | None = None) -
         ["cost_forecast_id"],
         {"year_rank": ("group_rank", 2)},
         partitions,
+        rank_type="int",
     )
     return by_year.select(
         "cost_forecast_id",

@@ -1,7 +1,7 @@
 """Declared schemas of the business tables and a reader that applies them.
 
 Reading with a declared schema skips schema inference (no footer scan of every file at
-planning time) and fails fast when a file drifts from the contract. Column pruning and
+planning time) and fails fast when a file drifts from the declared types. Column pruning and
 filter pushdown still reach the Parquet scan, because the schema only fixes types.
 """
 
