@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from tabulon.functions.columns import as_date, percent_1dp, share_percent_text, text_key
 from tabulon.operators.ranking import ranked
+from tabulon.session import ensure_checkpoint_dir
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_date", "shipping_mode", "delivery_city", "delivery_state",
@@ -392,11 +393,15 @@ def forecast_ranks_by_year(forecast: DataFrame, partitions: int | None = None) -
     """Global forecast ranks plus each forecast's rank within its year.
 
     Two range-partitioned passes: the first orders by value, the second by (year, value) and
-    carries the first pass's columns along, so no join is needed between them.
+    carries the first pass's columns along, so no join is needed between them. The first
+    pass is checkpointed to the shared folder: the second pass's range sampling, statistics
+    and output would otherwise each recompute it, and the checkpoint also cuts the lineage a
+    lost executor would have to replay.
     """
+    ensure_checkpoint_dir(forecast.sparkSession)
     overall = _forecast_ranking(
         forecast.select("cost_forecast_id", "cost_forecast", "cost_year"), partitions
-    )
+    ).checkpoint()
     by_year = ranked(
         overall,
         [("cost_year", True), ("cost_forecast", False)],
