@@ -121,6 +121,15 @@ def words(texts: Texts) -> Spans:
     return _runs(~IS_SPACE[texts.data], texts)
 
 
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
+
+def letter_runs(texts: Texts) -> Spans:
+    """Runs of ASCII letters and bytes of other characters: words without digits and ASCII marks."""
+    return _runs(_IS_LETTER[texts.data], texts)
+
+
 def lines(texts: Texts) -> Spans:
     """All non-empty lines (split at ``\\n``) in order."""
     return _runs(texts.data != 10, texts)
