@@ -18,7 +18,7 @@ import numpy as np
 
 from tabulon.llm.text_arrays import mix
 
-SLOTS = 1 << 14
+SLOTS = 1 << 13
 BANDS, ROWS = 32, 8
 SAMPLES = BANDS * ROWS
 
@@ -31,11 +31,13 @@ class _Tables:
         self.log_c = np.log(rng.standard_gamma(2.0, shape, dtype=np.float32))
         self.b = rng.random(shape, dtype=np.float32)
         log_a = self.log_c + self.r * self.b - self.r
-        order = np.argsort(log_a, axis=0, kind="stable")
-        self.slot_of_rank = order.astype(np.uint16)
-        self.log_a_of_rank = np.take_along_axis(log_a, order, axis=0)
-        self.rank = np.empty(shape, dtype=np.uint16)
-        np.put_along_axis(self.rank, order, np.arange(SLOTS, dtype=np.uint16)[:, None], axis=0)
+        self.slot_of_rank, self.rank = (np.empty(shape, dtype=np.uint16) for _ in range(2))
+        for k in range(SAMPLES):  # one column at a time keeps a worker's peak memory low
+            order = np.argsort(log_a[:, k], kind="stable")
+            self.slot_of_rank[:, k] = order
+            self.rank[order, k] = np.arange(SLOTS, dtype=np.uint16)
+            log_a[:, k] = log_a[order, k]
+        self.log_a_of_rank = log_a
         self.shingle_in_slot = np.zeros(SLOTS, dtype=np.uint64)
 
 
