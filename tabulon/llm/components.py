@@ -15,16 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     label, so the distance covered about doubles per round. Minima are combined before the
     shuffle and labels are looked up salted, so a node with very many links is no hot key.
     """
-    both = written(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both = written(links.select("a", "b").union(links.select("b", "a")), "links")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
         table = labels.select(F.col("node").alias("of"), F.col("component").alias("label"))
-        seen = look_up(both, table, {"b": "of"}, F.col("a"), how="inner").select(F.col("a").alias("node"), "label")
-        least = seen.union(labels).groupBy("node").agg(F.min("label").alias("near"))
-        jumped = look_up(least, table, {"near": "of"}, F.col("node"), how="inner").select(
-            "node", F.least("near", "label").alias("component")
-        )
-        following = written(jumped, "labels")
-        if following.join(labels, ["node", "component"], "left_anti").isEmpty():
-            return following
-        labels = following
+        seen = look_up(both, table, {"b": "of"}, F.col("a"), how="inner").select(F.col("a").alias("node"), "label", F.lit(None).cast("bigint").alias("old"))
+        own = labels.select("node", F.col("component").alias("label"), F.col("component").alias("old"))
+        least = seen.union(own).groupBy("node").agg(F.min("label").alias("near"), F.max("old").alias("old"))
+        jumped = look_up(least, table, {"near": "of"}, F.col("node"), how="inner")
+        following = written(jumped.select("node", F.least("near", "label").alias("component"), "old"), "labels")
+        labels = following.select("node", "component")
+        if following.where("component != old").isEmpty():
+            return labels
