@@ -5,7 +5,7 @@ containers, ids and classes) or a whole block of text. Tokens with the same occu
 the host's pages, as many times on each page, form an equivalence class and belong to the same
 part of the template. The class of the page body is the outermost part; the classes of elements
 inside it nest in it. What the template leaves open are slots: the main text is the slot of the
-innermost outer-class element that holds most of the text, without the blocks that are themselves
+innermost outer-class element that holds most of the text (an article needs a quarter), without the blocks that are themselves
 part of the template and without elements that are page furniture by name.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import look_up, written
 
 LEAST_PAGES = 10
-MAIN_SHARE = 0.6
+MAIN_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -142,9 +142,9 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     outer = vectors.where("path = 'body'").select(F.col("host").alias("of"), F.col("vector").alias("outer"), F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     members = look_up(vectors, written(outer, "page-bodies"), {"host": "of"}, F.col("token"), how="inner").where("vector = outer and pages = all_pages")
-    holds_most = F.col("path").isNotNull() & (F.col("chars") >= MAIN_SHARE * F.col("all_chars"))
     depth = F.size(F.split("path", "/"))
     named = F.col("path").rlike(r"/(article|main)[^/]*$")
+    holds_most = F.col("path").isNotNull() & (F.col("chars") >= F.when(named, ARTICLE_SHARE).otherwise(MAIN_SHARE) * F.col("all_chars"))
     return members.groupBy(F.col("host").alias("of_host")).agg(
         F.max_by("path", F.when(holds_most, F.struct(named, depth))).alias("main"),
         F.collect_list(F.when(F.col("path").isNull(), F.col("token"))).alias("fixed"),

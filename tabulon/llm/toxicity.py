@@ -23,7 +23,7 @@ from tabulon.llm.sampling import about, fold_is
 from tabulon.llm.tables import empty_for_null
 
 MAX_TOXIC, MAX_UNLABELLED = 5_000, 10_000
-FEATURES = 1024
+FEATURES = 256
 THRESHOLD = 0.7
 _BINS = 1 << 22
 _BEGINNINGS = (4, 6)
@@ -67,7 +67,7 @@ def _matrix(sets: list[np.ndarray], column_of: np.ndarray, width: int) -> np.nda
     return out
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.03) -> Model:
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.03, decay: float = 1e-4) -> Model:
     """Minimise ``prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))`` by gradient steps.
 
     ``toxic`` and ``unlabelled`` hold the distinct features of each text. Features are the
@@ -99,7 +99,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
             gp, gu = from_toxic + from_clean[0], from_clean[1]
         else:  # step back on the part that has gone below zero
             gp, gu = -from_clean[0], -from_clean[1]
-        slope = np.append(gp @ p + gu @ u + 1e-4 * w, gp.sum() + gu.sum())
+        slope = np.append(gp @ p + gu @ u + decay * w, gp.sum() + gu.sum())
         moment = 0.9 * moment + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         move = rate * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
