@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,19 +125,25 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = LENGT
     ahead = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sequences.groupBy("part").agg(F.count("number").alias("n")).select("part", ahead.alias("ahead"))
 
-    @F.pandas_udf("bigint")
-    def slot_of(number):
-        return number.__class__(permuted(number.to_numpy(), total, key))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the sequences anew and compress each, since all of them are moved."""
+        pack = zstandard.ZstdCompressor(write_content_size=True).compress
+        for batch in batches:
+            slots = permuted(batch.column(0).to_numpy(), total, key)
+            packed = pa.array([pack(t.as_buffer()) for t in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(1), batch.column(2), packed], names=["slot", "n_tokens", "doc_ids", "tokens"])
 
-    placed = sequences.join(parts, "part").withColumn("slot", slot_of(F.col("ahead") + F.col("number"))).drop("part", "number", "ahead")
+    # One row per input partition; joined by shuffle, every token would be moved once more.
+    numbered = sequences.join(F.broadcast(parts), "part").select(F.col("ahead") + F.col("number"), "n_tokens", "doc_ids", "tokens")
+    placed = numbered.mapInArrow(place, "slot bigint, n_tokens bigint, doc_ids array<bigint>, tokens binary")
     dealt = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int")).repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, file, offset = None, None, 0
+        path, file, offset, unpack = None, None, 0, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             if file is None:
                 path, file = files.create(folder, ".tokens")
-            tokens = [t.as_buffer() for t in batch.column("tokens")]
+            tokens = [unpack(t.as_buffer()) for t in batch.column("tokens")]
             for t in tokens:
                 file.write(t)
             columns = [
