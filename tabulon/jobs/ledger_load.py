@@ -45,7 +45,9 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """``path`` read with ``schema``, or None when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -56,13 +58,15 @@ def committed_through(spark: SparkSession, target_dir: str) -> _dt.date | None:
 
 
 def pending_days(source: DataFrame, after: _dt.date | None) -> list[_dt.date]:
-    """Distinct load days of ``source`` after ``after``, in order.
+    """Distinct load days of ``source`` from ``after`` on, in order.
 
-    One value per calendar day, so the list is bounded by the span of dates, not by rows.
+    The last committed day comes again, because rows may have arrived later that day; merging it
+    anew adds only those. One value per calendar day, so the list is bounded by the span of dates, not by rows.
     """
-    days = source.select(F.to_date("loaded_at").alias("d")).distinct()
     if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
+        start = F.lit(_dt.datetime.combine(after, _dt.time())).cast("timestamp_ntz")
+        source = source.where(F.col("loaded_at") >= start)  # reaches the Parquet scan
+    days = source.select(F.to_date("loaded_at").alias("d")).distinct()
     return [r.d for r in days.orderBy("d").collect()]
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tabulon.session import ensure_checkpoint_dir
+
 _PID = "__rk_pid"
 _LRN = "__rk_lrn"
 
@@ -61,7 +63,11 @@ def ranked(
     )
     prefixes = [k for k in prefixes if k > 0]
 
-    rp = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    # The range of every row is written down once. Planned twice, each use of the range shuffle
+    # would sample bounds of its own, and the offsets would belong to other ranges.
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    rp = ranged.checkpoint().repartitionById(n, F.col(_PID))
     local = rp.withColumn(_LRN, F.row_number().over(Window.partitionBy(_PID).orderBy(*sort_cols)))
     for k in prefixes:
         wk = Window.partitionBy(_PID).orderBy(*sort_cols[:k])

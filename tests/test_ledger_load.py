@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tabulon.jobs import ledger_load as ll
 from tabulon.sources.tables import read_table
 from tabulon.jobs.warehouse import same_bag
@@ -32,3 +34,10 @@ def test_resumes_after_stops_and_holds_each_distinct_row_once(spark, odd_dir, tm
 def test_registered_load_matches_distinct_rows(spark, small_dir):
     got = ll.ledger_incremental_load(spark, small_dir)
     assert same_bag(got, read_table(spark, small_dir, "gl_postings").distinct())
+
+
+def test_rows_that_arrive_later_on_a_committed_day_are_loaded(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "gl_postings").limit(1)
+    morning, evening = (rows.withColumn("loaded_at", F.lit(f"2024-05-02 {h}:00:00").cast("timestamp_ntz")) for h in ("09", "17"))
+    ll.incremental_load(spark, morning, str(tmp_path / "ledger"))
+    assert ll.incremental_load(spark, morning.union(evening), str(tmp_path / "ledger")).count() == 2

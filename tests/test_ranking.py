@@ -67,3 +67,16 @@ def test_plan_has_no_single_partition_window(spark):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[__rk_pid" in lines[i + 1], lines[i + 1]
+
+
+def test_ranks_hold_when_range_bounds_are_sampled_coarsely(spark):
+    """A carried column and a sparse sample must not shift the offsets between ranges."""
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    df = _frame(spark, 500, 60, seed=11).withColumn("carried", F.col("id") * 2)
+    spark.conf.set(setting, "1")
+    try:
+        got = ranked(df, [("v", False)], ["id"], {"rn": ("row_number", 0), "rk": ("rank", 1), "dr": ("dense_rank", 1)}, partitions=8)
+        rows = {(r.id, r.rn, r.rk, r.dr) for r in got.collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert rows == {(r.id, r.rn, r.rk, r.dr) for r in _expected(df).collect()}
