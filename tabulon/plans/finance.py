@@ -261,7 +261,7 @@ def duplicate_keys(postings: DataFrame, key: Iterable[str] = KEY_COLUMNS) -> Dat
         postings.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") >= 2)
-        .orderBy(F.col("cnt").desc())
+        .orderBy(F.col("cnt").desc(), *cols)  # counts alone would sort nearly all keys in one task
     )
 
 

@@ -96,7 +96,7 @@ def units_per_product(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 def ordered_products(products: DataFrame, lines: DataFrame, key: str = "product_id") -> DataFrame:
     """Products ordered at least once, all columns unchanged, each once."""
-    ordered = lines.select(F.col("product_id").alias(key))
+    ordered = lines.select(F.col("product_id").alias(key)).distinct()
     return products.join(ordered, key, "left_semi")
 
 
