@@ -116,7 +116,7 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = LENGT
     spark = docs.sparkSession
     encoded = new_run_dir(spark, "sequences")
     sequences = _sequences(docs, ranks, length)
-    sequences.write.option("compression", "zstd").parquet(encoded)
+    sequences.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "6").parquet(encoded)
     sequences = spark.read.schema(sequences.schema).parquet(encoded)
     total = sequences.count()
     stride = 2 * length
@@ -127,7 +127,7 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = LENGT
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the sequences anew and compress each, since all of them are moved."""
-        pack = zstandard.ZstdCompressor(write_content_size=True).compress
+        pack = zstandard.ZstdCompressor(level=6, write_content_size=True).compress
         for batch in batches:
             slots = permuted(batch.column(0).to_numpy(), total, key)
             packed = pa.array([pack(t.as_buffer()) for t in batch.column(3)], pa.binary())
