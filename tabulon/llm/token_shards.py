@@ -28,6 +28,7 @@ from tabulon.session import new_run_dir
 
 LENGTH = 2048
 SHARD_BYTES = 256 << 20
+SAMPLES = 16
 RANKS = "byte_bpe_50k.tiktoken"
 # The vocabulary's published split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,9 +126,14 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = LENGT
     ahead = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sequences.groupBy("part").agg(F.count("number").alias("n")).select("part", ahead.alias("ahead"))
 
+    # Sequences are too short to compress well alone; a few of them serve all as common content to refer to.
+    common = b"".join(row.tokens for row in sequences.select("tokens").limit(SAMPLES).collect())
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the sequences anew and compress each, since all of them are moved."""
-        pack = zstandard.ZstdCompressor(level=6, write_content_size=True).compress
+        shared = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        shared.precompute_compress(level=6)
+        pack = zstandard.ZstdCompressor(dict_data=shared, write_content_size=True).compress
         for batch in batches:
             slots = permuted(batch.column(0).to_numpy(), total, key)
             packed = pa.array([pack(t.as_buffer()) for t in batch.column(3)], pa.binary())
@@ -139,7 +145,8 @@ def write_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = LENGT
     dealt = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int")).repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, file, offset, unpack = None, None, 0, zstandard.ZstdDecompressor().decompress
+        shared = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        path, file, offset, unpack = None, None, 0, zstandard.ZstdDecompressor(dict_data=shared).decompress
         for batch in batches:
             if file is None:
                 path, file = files.create(folder, ".tokens")
