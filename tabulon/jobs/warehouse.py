@@ -17,13 +17,11 @@ from tabulon.session import new_run_dir, run_concurrently
 from tabulon.sources.csv_locale import load_regional_csv
 from tabulon.sources.tables import OWN_TABLES, SCHEMAS, read_table
 
-# Partition column of each large table: (name, type, expression builder). Till lines are
-# partitioned by month, not day: a day folder per calendar day makes a thousand small files
-# per table copy at any scale, while a month still prunes date-range reads and the rebalance
-# hint splits a large month over as many files as its size needs.
+# Partition column of each large table: (name, type, expression builder). Till lines are read by
+# the day, the ledger by the month. The rebalance hint splits a large folder over several files.
 PARTITIONING: dict[str, tuple[str, str, Callable[[], Column]]] = {
     "gl_postings": ("posting_month", "string", lambda: year_month("posting_date")),
-    "pos_order_lines": ("created_month", "string", lambda: year_month("created_at")),
+    "pos_order_lines": ("created_date", "date", lambda: F.to_date("created_at")),
     "shop_orders": ("order_year", "int", lambda: F.year("order_date")),
 }
 
@@ -109,20 +107,21 @@ def csv_locale_load(
 ) -> DataFrame:
     """Load ``<csv_dir>/<table>.csv`` exports into typed tables; report failed conversions.
 
-    Writes each loaded table to ``<out_dir>/<table>`` and every failed value to
-    ``<out_dir>/rejects/<table>``. Returns ``table_name, rows_loaded, rows_rejected``.
+    Writes each loaded table to ``<out_dir>/<table>`` and every failure to
+    ``<out_dir>/rejects/<table>``. Returns ``table_name, rows_loaded, rows_rejected``, where a
+    row with several failures counts once.
     """
     out = out_dir or new_run_dir(spark, "csv_locale_load")
 
     def one(name: str) -> tuple:
-        good, rejects, converted = load_regional_csv(
-            spark, f"{csv_dir}/{name}.csv", StructType.fromDDL(SCHEMAS[name]), name, keep=True
+        good, rejects = load_regional_csv(
+            spark, f"{csv_dir}/{name}.csv", StructType.fromDDL(SCHEMAS[name]), name,
+            staging=new_run_dir(spark, f"csv_{name}"),
         )
         good.write.parquet(f"{out}/{name}")
         rejects.write.parquet(f"{out}/rejects/{name}")
-        converted.unpersist()
         loaded = spark.read.parquet(f"{out}/{name}").count()
-        rejected = spark.read.parquet(f"{out}/rejects/{name}").select("row_key").distinct().count()
+        rejected = spark.read.parquet(f"{out}/rejects/{name}").where("failure = 1").count()
         return (name, loaded, rejected)
 
     rows = run_concurrently(one, tables)

@@ -1,35 +1,44 @@
 """Load regional CSV exports into typed tables, reporting every value that fails conversion.
 
 The exports use a byte-order mark, CRLF line ends, a header and ``;`` separators; decimals
-carry a comma and no trailing zeros (``4,2``, ``12``); timestamps are ``dd.MM.yyyy HH:mm:ss``
-or ``dd.MM.yyyy``; booleans are ``0``/``1``; an empty field is NULL and ``""`` an empty text.
-Fields holding ``;``, quotes, tabs or edge spaces are double-quoted, quotes doubled.
+carry a comma and no trailing zeros (``4,2``, ``12``); timestamps are ``dd.MM.yyyy``, with
+``HH:mm``, seconds and their fraction as far as they are needed; booleans are ``0``/``1``; an
+empty field is NULL and ``""`` an empty text. Fields holding ``;``, quotes, tabs or edge spaces
+are double-quoted, quotes doubled. A field cannot hold a line break, so that large files can be
+read in pieces; a row broken that way is reported.
 
 Spark's CSV defaults would silently corrupt such files (``3,5`` read as decimal becomes 35.00,
 ``0``/``1`` read as boolean becomes NULL), so every column is read as text and converted
 explicitly with the ``try_`` functions. A value that fails conversion is reported in a rejects
-table with its raw text rather than turned into NULL. The BOM and CRLF need no handling: the
+table with its raw text rather than turned into NULL, and so is a line with too few or too many
+fields. Decimals must fit the column's scale and hold no dot, since ``1.234`` may be a number of
+thousands and ``4,257`` would lose a digit. The BOM and CRLF need no handling: the
 header line is skipped and the reader accepts any line end.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructType,
-    TimestampNTZType,
+    BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType,
 )
 
 # Stand-in for a quoted empty field while reading; no exported text contains it.
 _EMPTY_TEXT = "\u0000"
-_STAMP = r"^(\d{2})\.(\d{2})\.(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+_STAMP = r"^(\d{2})\.(\d{2})\.(\d{4})(?: (\d{2}):(\d{2})(?::([0-5]\d(?:[.,]\d{1,6})?))?)?$"
+_MALFORMED = "__malformed"
+_FAILURES = "__failures"
 
 
 def read_text_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a regional CSV export with every column as text, keeping spaces and tabs."""
-    text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
+    """Read a regional CSV export with every column as text, keeping spaces and tabs.
+
+    A further column ``__malformed`` holds the whole line where its number of fields is wrong.
+    """
+    names = [*schema.names, _MALFORMED]
+    text_schema = StructType([StructField(name, StringType(), True) for name in names])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
@@ -41,6 +50,7 @@ def read_text_columns(spark: SparkSession, path: str, schema: StructType) -> Dat
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", _EMPTY_TEXT)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _MALFORMED)
         .csv(path)
     )
     return raw.select(*[
@@ -56,58 +66,60 @@ def convert(text: Column, to: DataType) -> Column:
     if isinstance(to, (IntegerType, LongType)):
         return text.try_cast(to)
     if isinstance(to, DecimalType):
-        return F.regexp_replace(text, ",", ".").try_cast(to)
+        exact = rf"^[+-]?\d+(,\d{{1,{to.scale}}})?$" if to.scale else r"^[+-]?\d+$"
+        return F.when(text.rlike(exact), F.regexp_replace(text, ",", ".")).try_cast(to)
     if isinstance(to, BooleanType):
         return F.when(text == "1", F.lit(True)).when(text == "0", F.lit(False))
     if isinstance(to, (TimestampNTZType, DateType)):
         part = [F.regexp_extract(text, _STAMP, i) for i in range(1, 7)]
-        num = [F.when(p != "", p.cast("int")) for p in part]
+        num = [F.when(p != "", p.cast("int")) for p in part[:5]]
+        seconds = F.when(part[5] != "", F.regexp_replace(part[5], ",", ".").cast("decimal(16,6)"))
         ts = F.try_make_timestamp_ntz(
             num[2], num[1], num[0],
             F.coalesce(num[3], F.lit(0)), F.coalesce(num[4], F.lit(0)),
-            F.coalesce(num[5], F.lit(0)).cast("decimal(16,6)"),
+            F.coalesce(seconds, F.lit(0).cast("decimal(16,6)")),
         )
-        return ts.cast("date") if isinstance(to, DateType) else ts
+        return F.when(part[3] == "", ts.cast("date")) if isinstance(to, DateType) else ts
     raise TypeError(f"no regional conversion for {to.simpleString()}")
 
 
 def load_regional_csv(
-    spark: SparkSession, path: str, schema: StructType, table: str, keep: bool = False
-):
-    """Typed rows that converted fully, and one reject row per value that did not.
+    spark: SparkSession, path: str, schema: StructType, table: str, staging: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows that converted fully, and one reject row per failure of the others.
 
-    Rejects carry ``table_name, column_name, raw_value`` and the row's first column as
-    ``row_key``. A row with any reject is kept out of the typed table.
+    Rejects carry ``table_name``, the row's first column as ``row_key``, ``failure`` (1 for a
+    row's first failure, 2 for its second, so counting the ones counts rejected rows),
+    ``column_name`` and ``raw_value``. A line with too few or too many fields has one failure
+    with no column name and the whole line as its raw value. A row with any failure is kept out
+    of the typed table.
 
-    With ``keep`` the converted rows are persisted on executor disk, so that writing both
-    outputs parses the CSV once; the persisted frame is returned third for the caller to
-    ``unpersist`` (a lost executor's blocks are recomputed from the files).
+    With ``staging`` the converted rows are first written to that folder, so that writing both
+    outputs parses the CSV once.
     """
     raw = read_text_columns(spark, path, schema)
-    typed = raw.select(
-        *[convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-        *[F.col(f.name).alias(f"__raw_{f.name}") for f in schema.fields],
+    values = [(f.name, F.col(f.name), convert(F.col(f.name), f.dataType)) for f in schema.fields]
+    unreadable = F.array_compact(F.array(*[
+        F.when(text.isNotNull() & value.isNull(),
+               F.struct(F.lit(name).alias("column_name"), text.alias("raw_value")))
+        for name, text, value in values
+    ]))
+    malformed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                 F.col(_MALFORMED).alias("raw_value")))
+    key = schema.names[0]
+    converted = raw.select(
+        *[value.alias(name) for name, _, value in values],
+        F.col(key).alias("__key"),
+        F.when(F.col(_MALFORMED).isNotNull(), malformed).otherwise(unreadable).alias(_FAILURES),
     )
-    failed = [
-        (f.name, F.col(f"__raw_{f.name}").isNotNull() & F.col(f.name).isNull())
-        for f in schema.fields
-    ]
-    any_failed = F.lit(False)
-    for _, cond in failed:
-        any_failed = any_failed | cond
-    flagged = typed.withColumn("__rejected", any_failed)
-    if keep:
-        flagged = flagged.persist(StorageLevel.DISK_ONLY)
-    good = flagged.where(~F.col("__rejected")).select(*[f.name for f in schema.fields])
-    key = schema.fields[0].name
-    rejects = flagged.where(F.col("__rejected")).select(
-        F.col(f"__raw_{key}").alias("row_key"),
-        F.explode(F.array(*[
-            F.when(cond, F.struct(F.lit(name).alias("column_name"),
-                                  F.col(f"__raw_{name}").alias("raw_value")))
-            for name, cond in failed
-        ])).alias("bad"),
-    ).where(F.col("bad").isNotNull()).select(
-        F.lit(table).alias("table_name"), "row_key", "bad.column_name", "bad.raw_value"
+    if staging:
+        converted.write.parquet(staging)
+        converted = spark.read.schema(converted.schema).parquet(staging)
+    good = converted.where(F.size(_FAILURES) == 0).select(*schema.names)
+    rejects = converted.where(F.size(_FAILURES) > 0).select(
+        F.col("__key").alias("row_key"), F.posexplode(_FAILURES).alias("at", "bad")
+    ).select(
+        F.lit(table).alias("table_name"), "row_key", (F.col("at") + 1).alias("failure"),
+        "bad.column_name", "bad.raw_value",
     )
-    return (good, rejects, flagged) if keep else (good, rejects)
+    return good, rejects

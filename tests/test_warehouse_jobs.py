@@ -23,7 +23,11 @@ def test_roundtrip_keeps_every_table(spark, odd_dir, tmp_path):
     for r in rows:
         assert r.same_rows and r.rows_written == r.rows_read, r
     assert os.path.isdir(f"{tmp_path}/gl_postings/posting_month=2024-01")
-    assert any(p.startswith("created_month=") for p in os.listdir(f"{tmp_path}/pos_order_lines"))
+    days = {r.d.isoformat() for r in read_table(spark, odd_dir, "pos_order_lines").select(
+        F.to_date("created_at").alias("d")).distinct().collect() if r.d}
+    folders = {p.split("=")[1] for p in os.listdir(f"{tmp_path}/pos_order_lines")
+               if p.startswith("created_date=")}
+    assert folders - {"__HIVE_DEFAULT_PARTITION__"} == days
     assert any(p.startswith("order_year=") for p in os.listdir(f"{tmp_path}/shop_orders"))
 
 
@@ -64,6 +68,8 @@ def test_regional_timestamps_and_flags(spark, tmp_path):
         "1;7;03.02.2024 18:05:09;it_001;2;;1;5\r\n"
         "2;7;03.02.2024;it_002;;3;0;\r\n"
         "3;8;31.02.2024 10:00:00;it_003;1;3;2;\r\n"
+        "4;9;10.08.2022 13:22;it_003;1;3;0;\r\n"
+        "5;9;10.08.2022 13:22:01.5;it_003;1;3;0;\r\n"
     )
     path = tmp_path / "lines.csv"
     path.write_bytes(text.encode("utf-8"))
@@ -72,10 +78,32 @@ def test_regional_timestamps_and_flags(spark, tmp_path):
     rows = {r.row_id: r for r in good.collect()}
     assert rows[1].created_at == dt.datetime(2024, 2, 3, 18, 5, 9) and rows[1].delivery is True
     assert rows[2].created_at == dt.datetime(2024, 2, 3) and rows[2].delivery is False
+    assert rows[4].created_at == dt.datetime(2022, 8, 10, 13, 22)
+    assert rows[5].created_at == dt.datetime(2022, 8, 10, 13, 22, 1, 500000)
     assert rows[2].quantity is None and rows[1].cust_id is None
     assert sorted(r.column_name for r in rejects.collect()) == ["created_at", "delivery"]
 
 
+def test_nothing_inexact_or_misshapen_loads_silently(spark, tmp_path):
+    # Made-up export lines: a dot, a digit too many, a short line, a long line, two bad values
+    # in one row, and two rejected rows with the same key.
+    header = "\ufeffing_id;ing_name;ing_weight;ing_meas;ing_price\r\n"
+    lines = ["A;a;1;grams;1.234", "B;b;1;grams;4,257", "C;c;1", "D;d;1;grams;1;more",
+             "E;e;x;grams;y", "F;f;1;grams;2,5", "B;b;1;grams;9,999"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "ingredients.csv").write_bytes((header + "\r\n".join(lines)).encode())
+    out = f"{tmp_path}/out"
+    counts = warehouse.csv_locale_load(spark, f"{tmp_path}/in", out, ("ingredients",)).first()
+    assert (counts.rows_loaded, counts.rows_rejected) == (1, 6)
+    assert spark.read.parquet(f"{out}/ingredients").first().ing_price == Decimal("2.50")
+    rejects = spark.read.parquet(f"{out}/rejects/ingredients").collect()
+    assert sorted((r.row_key, r.column_name or "", r.raw_value) for r in rejects) == [
+        ("A", "ing_price", "1.234"), ("B", "ing_price", "4,257"), ("B", "ing_price", "9,999"),
+        ("C", "", "C;c;1"), ("D", "", "D;d;1;grams;1;more"),
+        ("E", "ing_price", "y"), ("E", "ing_weight", "x"),
+    ]
+
+
 def test_constraint_audit_against_duckdb(spark, odd_dir):
     assert_matches(rjobs.constraint_audit(spark, odd_dir), odd_dir, rs.CONSTRAINT_AUDIT_SQL)
 
