@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulon.plans import finance as fin
 from tabulon.plans.forecast import revenue_forecast
 from tabulon.session import new_run_dir, run_concurrently
-from tabulon.sources.tables import read_table
+from tabulon.sources.tables import read_table, table_path
 
 REQUIRED = (fin.ACTUAL, fin.BUDGET, fin.FORECAST)
 
@@ -91,9 +91,9 @@ def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def finance_wide_view(
     spark: SparkSession, data_dir: str, view_name: str = "finance_wide_view"
 ) -> DataFrame:
-    """The flat reporting view, published under ``view_name`` (replacing any earlier one)."""
-    p, a, c = _ledger(spark, data_dir)
-    return fin.publish_view(fin.finance_wide_view(p, a, c), view_name)
+    """The flat reporting view, stored under ``view_name`` (replacing any earlier one)."""
+    tables = [table_path(data_dir, name) for name in ("gl_postings", "gl_accounts", "cost_centers")]
+    return fin.publish_wide_view(spark, *tables, view_name)
 
 
 def pnl_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +152,9 @@ def ledger_month_close(
     other, so their writes run concurrently, each with its own pruned scan of the ledger.
     """
     out = out_dir or new_run_dir(spark, f"ledger_month_close/{month}")
-    p, a, c = _ledger(spark, data_dir)
+    p, a, _ = _ledger(spark, data_dir)
     year = month.split("-")[0]
-    fin.publish_view(fin.finance_wide_view(p, a, c), view_name)
+    finance_wide_view(spark, data_dir, view_name)
     outputs = [
         (fin.control_totals(p, f"{year}-01-01").coalesce(1), "control_totals"),
         (fin.missing_scenarios(p, month, REQUIRED).coalesce(1), "missing_scenarios"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -312,10 +312,25 @@ def finance_wide_view(postings: DataFrame, accounts: DataFrame, centers: DataFra
     )
 
 
-def publish_view(df: DataFrame, name: str = "finance_wide_view") -> DataFrame:
-    """Publish ``df`` as a temporary view named ``name``, replacing any earlier one."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_wide_view(
+    spark: SparkSession, postings: str, accounts: str, centers: str, name: str = "finance_wide_view"
+) -> DataFrame:
+    """Store the flat reporting view over three Parquet tables, given by path, under ``name``.
+
+    The view is kept in the session catalog, so other sessions see it; with a metastore it
+    outlives the application. It replaces any earlier view of that name.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {name} AS
+        SELECT posting_date, year(posting_date) AS year, month(posting_date) AS month,
+               date_format(posting_date, 'yyyy-MM') AS year_month, entity_id, cost_center_name,
+               account_name, account_group, pnl_line, sign_multiplier, scenario, amount,
+               CAST(amount * sign_multiplier AS DECIMAL(38, 2)) AS amount_pnl
+        FROM parquet.`{postings}`
+        JOIN parquet.`{accounts}` USING (account_id)
+        JOIN parquet.`{centers}` USING (cost_center_id)
+    """)
+    return spark.table(name)
 
 
 FINANCE_WIDE_VIEW_SQL = """

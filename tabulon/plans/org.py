@@ -8,12 +8,12 @@ function with one self join, so a depth limit of 100 needs 7 rounds instead of o
 level. Levels and reporting paths carry the steps and names climbed; the span of control
 carries subtree sums down the same pointers; unreachable employees carry the smallest id met.
 Members of a reporting cycle can never be reached from a root, so they and everyone below them
-are absent from the first three. ``walk`` states the same tree walk as a recursive common table
-expression, one join per level, for callers who want it in SQL form.
+are absent from the first three.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -21,45 +21,6 @@ from pyspark.sql import functions as F
 
 from tabulon.session import ensure_checkpoint_dir
 
-UNBOUNDED_DEPTH = 100_000
-_ROW_LIMIT_CONF = "spark.sql.cteRecursionRowLimit"
-
-
-def _allow_rows(employees: DataFrame) -> None:
-    """Raise the session's recursion row limit to the number of employees if it is lower.
-
-    The walk returns each reachable employee once, so the table size bounds its rows. Counting
-    a Parquet table reads only file footers.
-    """
-    spark = employees.sparkSession
-    current = int(spark.conf.get(_ROW_LIMIT_CONF, "1000000"))
-    needed = employees.count() + 1
-    if needed > current:
-        spark.conf.set(_ROW_LIMIT_CONF, str(needed))
-
-
-def walk(employees: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Every employee reachable from a root, with its ``level`` (roots are level 0).
-
-    A recursive common table expression: the roots are the anchor and each step joins the
-    previous level to its direct reports, until a level comes back empty. Employees deeper
-    than ``max_depth`` (default: no limit) are dropped.
-    """
-    _allow_rows(employees)
-    depth = UNBOUNDED_DEPTH if max_depth is None else max_depth
-    emp = employees.select("employee_id", "manager_id", "hourly_rate")
-    query = f"""
-        WITH RECURSIVE w (employee_id, manager_id, hourly_rate, level)
-             MAX RECURSION LEVEL {depth + 2} AS (
-          SELECT employee_id, manager_id, hourly_rate, 0 FROM {{emp}} WHERE manager_id IS NULL
-          UNION ALL
-          SELECT e.employee_id, e.manager_id, e.hourly_rate, w.level + 1
-          FROM {{emp}} e JOIN w ON e.manager_id = w.employee_id
-          WHERE w.level < :depth)
-        SELECT * FROM w
-    """
-    return employees.sparkSession.sql(query, args={"depth": depth}, emp=emp)
-
 
 def climb(employees: DataFrame, max_depth: int = 100, sep: str = " > ") -> DataFrame:
     """Employees within ``max_depth`` of a root, with ``level`` and ``reporting_path``.
@@ -142,8 +103,8 @@ def org_span_of_control(employees: DataFrame) -> DataFrame:
     ``hop`` are partial aggregates, so a manager with a third of the organisation below it is
     still spread over all tasks.
 
-    The climb stops once no hop moved onto another employee; cycles keep moving, so the round
-    count is also capped at what covers the longest possible chain. Employees whose hop is
+    Levels have no gaps, so the climb stops after the first round that places nobody under a
+    root, however long reporting cycles would keep moving. Employees whose hop is
     still set at the end never reach a root (reporting cycles, missing managers and everyone
     below them) and are left out; their sums only ever flow to each other.
     """
@@ -158,8 +119,7 @@ def org_span_of_control(employees: DataFrame) -> DataFrame:
         rate.alias("team_rate"),
         F.lit(None).cast("bigint").alias("direct_reports"),
     )
-    rounds = max(1, math.ceil(math.log2(employees.count() + 1)) + 1)
-    for k in range(rounds):
+    for k in itertools.count():
         below = (
             state.where(F.col("hop").isNotNull())
             .groupBy(F.col("hop").alias("employee_id"))
@@ -174,19 +134,19 @@ def org_span_of_control(employees: DataFrame) -> DataFrame:
             .cast("bigint").alias("direct_reports"),
         )
         up = state.select(F.col("employee_id").alias("up_id"), F.col("hop").alias("up_hop"))
-        placed = grown.where(F.col("hop").isNull()).withColumn("moved", F.lit(False))
+        placed = grown.where(F.col("hop").isNull()).withColumn("arrived", F.lit(False))
         moving = grown.where(F.col("hop").isNotNull())
         met = F.col("up_id").isNotNull()
         climbed = moving.join(up, moving["hop"] == up["up_id"], "left").select(
             "employee_id",
             F.when(met, F.col("up_hop")).otherwise(F.col("hop")).alias("hop"),
             "heads", "own_rate", "team_rate", "direct_reports",
-            (met & F.col("up_hop").isNotNull()).alias("moved"),
+            (met & F.col("up_hop").isNull()).alias("arrived"),
         )
         state = placed.unionByName(climbed).checkpoint()
-        if state.where("moved").isEmpty():
+        if state.where("arrived").isEmpty():
             break
-        state = state.drop("moved")
+        state = state.drop("arrived")
     return state.where(F.col("hop").isNull()).select(
         "employee_id",
         "direct_reports",

@@ -450,17 +450,21 @@ FROM u LEFT JOIN ingredients n ON u.ing_id = n.ing_id
 
 
 def pos_order_anomalies(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders whose till lines disagree or carry invalid values, for review before reporting."""
+    """Orders whose till lines disagree or carry invalid values, for review before reporting.
+
+    An order has few lines, so its distinct values are gathered as sets; two distinct counts would
+    copy every line three times.
+    """
     menu = items.select("item_id", F.lit(True).alias("on_menu"))
     flagged = lines.join(menu, "item_id", "left")
     q = F.col("quantity")
     per = flagged.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("created_at").alias("n_timestamps"),
+        F.size(F.collect_set("created_at")).cast("bigint").alias("n_timestamps"),
         (F.bool_or("delivery") & F.bool_or(~F.col("delivery"))).alias("mixed_delivery"),
         F.count_if(F.col("on_menu").isNull()).alias("unknown_items"),
         F.count_if(q.isNull() | (q < 1)).alias("bad_quantities"),
-        (F.count(F.lit(1)) - F.count_distinct("row_id")).alias("repeated_lines"),
+        (F.count(F.lit(1)) - F.size(F.collect_set("row_id"))).alias("repeated_lines"),
     )
     return per.where(
         (F.col("n_timestamps") > 1) | F.col("mixed_delivery") | (F.col("unknown_items") > 0)

@@ -122,13 +122,19 @@ def customer_value_over(
     year: int = 2024,
     value_over: float = 250000,
 ) -> DataFrame:
-    """Customers whose ordered value in ``year`` exceeds ``value_over`` (known products only)."""
+    """Customers whose ordered value in ``year`` exceeds ``value_over`` (known products only).
+
+    The year's orders cut the lines first, and sums per customer and product shrink them again
+    before unknown products are removed.
+    """
     yearly = _in_year(orders, year).select("order_id", "customer_id")
-    known = lines.join(products.select("product_id"), "product_id", "left_semi")
     return (
-        known.join(yearly, "order_id")
+        lines.join(yearly, "order_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum(line_value()).cast("decimal(38,2)").alias("value"))
+        .join(products.select("product_id"), "product_id", "left_semi")
         .groupBy("customer_id")
-        .agg(F.sum(line_value()).cast("decimal(38,2)").alias("order_value"))
+        .agg(F.sum("value").cast("decimal(38,2)").alias("order_value"))
         .where(F.col("order_value") > F.lit(value_over))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import as_date, money
 from tabulon.session import new_run_dir
 from tabulon.sources.tables import GL_POSTINGS
-from tabulon.streaming.snapshots import latest_snapshot, snapshot_writer
+from tabulon.streaming.snapshots import FILES_PER_BATCH, latest_snapshot, snapshot_writer
 
 
 def running_control_totals(postings: DataFrame, since: str = "2025-01-01") -> DataFrame:
@@ -33,7 +33,7 @@ def ledger_stream_control_totals(
     since: str = "2025-01-01",
     sink_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process every posting file in ``landing_dir`` and return the running totals.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabulon.plans import restaurant as rs
 from tabulon.session import new_run_dir
 from tabulon.sources.tables import POS_ORDER_LINES
-from tabulon.streaming.snapshots import latest_snapshot, snapshot_writer
+from tabulon.streaming.snapshots import FILES_PER_BATCH, latest_snapshot, snapshot_writer
 
 
 def running_units(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def pos_stream_item_quantity(
     items: DataFrame,
     sink_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Running units sold per item as till-line files land; returns the current totals."""
     return _run(
@@ -68,7 +68,7 @@ def pos_stream_stock_remaining(
     stock: DataFrame,
     sink_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Remaining stock per ingredient and stock row, kept current as till-line files land."""
 

@@ -1,8 +1,9 @@
-"""A snapshot sink for running aggregates: every micro-batch appends the complete result.
+"""A snapshot sink for running aggregates: every micro-batch writes the complete result.
 
-Each batch's rows are appended with its ``batch_id`` and a fresh ``attempt`` id. A batch that
-is replayed after a restart appends a second, identical attempt instead of overwriting, so
-nothing is ever deleted. The current result is the first attempt of the highest batch.
+Each batch has a folder of its own, with one sub-folder per attempt: a batch that is replayed
+after a restart writes a second, identical attempt instead of overwriting. Readers take one
+attempt of the highest batch and open no other folder. While a stream runs, it removes those of
+its own snapshots that two later ones have replaced, so the sink grows by two small results per run.
 """
 
 from __future__ import annotations
@@ -14,36 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH, ATTEMPT = "batch_id", "attempt"
+# Bounds the memory for file lists, yet lets a backlog use the whole cluster in few batches.
+FILES_PER_BATCH = 1000
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def snapshot_writer(
     path: str, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending ``finish(batch)`` as the snapshot of each batch.
+    """``foreachBatch`` function writing ``finish(batch)`` as the snapshot of each batch.
 
     ``finish`` turns the running aggregate into the published result (for example by joining
     static tables); the batch frame is the complete aggregate in ``complete`` output mode.
     """
+    own: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        (
-            result.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .withColumn(ATTEMPT, F.lit(uuid.uuid4().hex))
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(path)
-        )
+        folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}"
+        result.coalesce(1).write.parquet(folder)
+        own.append(folder)
+        if len(own) > 2:
+            _remove(batch.sparkSession, own.pop(0))
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current result held by a snapshot sink (the first attempt of its last batch)."""
+    """The current result held by a snapshot sink."""
     snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max(BATCH).alias("b"))
-    first = (
-        snaps.join(F.broadcast(last), snaps[BATCH] == last["b"])
-        .agg(F.min(ATTEMPT).alias("a"))
-    )
-    return snaps.join(F.broadcast(first), snaps[ATTEMPT] == first["a"]).drop(BATCH, ATTEMPT, "a")
+    last = snaps.agg(F.max(F.struct(BATCH, ATTEMPT)).alias("last")).first().last
+    current = (F.col(BATCH) == last[BATCH]) & (F.col(ATTEMPT) == last[ATTEMPT]) if last else F.lit(False)
+    return snaps.where(current).drop(BATCH, ATTEMPT)

@@ -9,7 +9,7 @@ import pytest
 
 from tabulon.jobs import finance as jobs
 from tabulon.plans import finance as fin
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, rows_of
 
 CASES = [
     ("control_totals", jobs.control_totals, fin.CONTROL_TOTALS_SQL),
@@ -133,3 +133,17 @@ def test_approx_cardinality_within_tolerance(spark, sf_dir):
     for r in rows:
         for a, e in ((r.approx_accounts, r.ea), (r.approx_centers, r.ec), (r.approx_keys, r.ek)):
             assert abs(a - e) <= (2 if e < 40 else 0.05 * e), r
+
+
+def test_month_close_writes_every_output_and_a_view_for_all_sessions(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    jobs.ledger_month_close(spark, odd_dir, out_dir=out, view_name="closed_ledger")
+    for name, sql in [
+        ("control_totals", fin.CONTROL_TOTALS_SQL), ("missing_scenarios", fin.MISSING_SCENARIOS_SQL),
+        ("duplicate_keys", fin.DUPLICATE_KEYS_SQL), ("unmapped_accounts", fin.UNMAPPED_ACCOUNTS_SQL),
+        ("budget_variance", fin.BUDGET_VARIANCE_PCT_SQL),
+    ]:
+        assert_matches(spark.read.parquet(f"{out}/{name}"), odd_dir, sql)
+    actual = jobs.pnl_by_line(spark, odd_dir, "2025-12", fin.ACTUAL)
+    assert rows_of(spark.read.parquet(f"{out}/pnl_by_line")) == rows_of(actual)
+    assert_matches(spark.newSession().table("closed_ledger"), odd_dir, fin.FINANCE_WIDE_VIEW_SQL)

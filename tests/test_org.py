@@ -86,16 +86,27 @@ def test_two_roots_orphan_cycle_and_null_name(spark):
     assert [r.employee_id for r in org.org_levels(emp, max_depth=1).collect()] == [1, 2, 3, 9]
 
 
-def test_recursive_walk_matches_pointer_doubling_levels(spark):
+def test_levels_and_depth_limit(spark):
     emp = _emp(spark, [
         (1, "Ann", "A", "CEO", None, None), (2, "Bo", "B", "Lead", 1, Decimal("20.00")),
         (3, "Cy", "C", "Cook", 2, Decimal("15.00")), (4, "Di", "D", "Cook", 3, None),
         (5, "Ed", "E", "Cook", 77, Decimal("14.00")),
     ])
-    walked = {(r.employee_id, r.level) for r in org.walk(emp).collect()}
-    climbed = {(r.employee_id, r.level) for r in org.climb(emp).collect()}
-    assert walked == climbed == {(1, 0), (2, 1), (3, 2), (4, 3)}
-    assert {r.employee_id for r in org.walk(emp, max_depth=1).collect()} == {1, 2}
+    assert {(r.employee_id, r.level) for r in org.climb(emp).collect()} == {(1, 0), (2, 1), (3, 2), (4, 3)}
+    assert {r.employee_id for r in org.climb(emp, max_depth=1).collect()} == {1, 2}
+
+
+def test_reporting_cycles_do_not_prolong_the_climb(spark, monkeypatch):
+    # Depth 2 beside a loop of two and many flat staff: three rounds, one checkpoint each.
+    rows = [(1, "E1", "L", "Boss", None, None), (2, "E2", "L", "Lead", 1, None)]
+    rows += [(i, f"E{i}", "L", "Cook", 2, None) for i in range(3, 60)]
+    rows += [(90, "E90", "L", "Cook", 91, None), (91, "E91", "L", "Cook", 90, None)]
+    emp, rounds = _emp(spark, rows), []
+    checkpoint = type(emp).checkpoint
+    monkeypatch.setattr(type(emp), "checkpoint", lambda df, *a: rounds.append(1) or checkpoint(df, *a))
+    span = {r.employee_id: r.total_reports for r in org.org_span_of_control(emp).collect()}
+    assert span == {1: 58, 2: 57} | {i: 0 for i in range(3, 60)}
+    assert len(rounds) == 3
 
 
 def test_span_of_control_on_a_long_chain(spark):
