@@ -15,14 +15,14 @@ import argparse
 import inspect
 import sys
 
-from tabulon.jobs import finance, ledger_load, org, restaurant, retail, sales, warehouse
+from tabulon.jobs import finance, ledger_load, org, planning, restaurant, retail, sales, warehouse
 from tabulon.session import build_session
 from tabulon.streaming import ledger as ledger_stream
 
 
 def _jobs() -> dict:
     found = {}
-    for module in (finance, ledger_load, org, restaurant, retail, sales, warehouse):
+    for module in (finance, ledger_load, org, planning, restaurant, retail, sales, warehouse):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") \
