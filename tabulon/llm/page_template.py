@@ -29,7 +29,8 @@ MAIN_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|button|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|iframe|textarea|title)\b[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|object|select|button)\b[^>]*+(?<!/)>(?:(?!<\2\b).)*?</\2\s*>"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-z][^>]*+>?"
     r"|(?P<text>[^<]+|<)",
