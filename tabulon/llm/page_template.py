@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import look_up, written
 
 LEAST_PAGES = 10
+NOTICE_CHARS = 200
 MAIN_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _TOKEN = re.compile(
@@ -43,13 +44,15 @@ _CONTAINERS = {
 _BLOCKS = _CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "th", "thead", "tbody", "caption", "blockquote", "pre", "hr", "figcaption", "address", "fieldset", "html", "head",
 }
-_FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
+_FURNITURE = {"nav", "footer", "aside", "dialog", "menu", "head"}
+_PLACE = r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|cookie|social)[_-])?"
+_PART = r"(?:[_-]?(?:bar|box|list|links|section|area|container|wrapper|wrap|widget|menu|buttons?|posts|articles|form|banner|notice|\d+))?"
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|footer|breadcrumbs?|cookies?|consent|notices?|alert|popup|modal"
-    r"|newsletter|subscribe|share|sharing|social|related|comments?|disqus|replies|pagination|pager|toolbar|login|search|complementary|contentinfo)(?:$|[\s_-])",
+    rf"{_PLACE}(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav|navbar|navigation|menu|footer|breadcrumbs?|cookies?|consent|notices?|alert|popup|modal"
+    rf"|newsletter|subscribe|share|sharing|social|related|comments?|disqus|replies|pagination|pager|toolbar|login|search|complementary|contentinfo){_PART}",
     re.I,
 )
-_HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+_HEADER_NAMES = re.compile(rf"{_PLACE}(?:header|masthead|topbar){_PART}", re.I)
 _VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 
 
@@ -65,16 +68,18 @@ def read_page(source: str) -> Page:
     """Split a page into blocks of text, leaving out page furniture, scripts and markup.
 
     Malformed markup never fails: a closing tag without its opening one is ignored, and elements
-    still open at the end are closed there.
+    still open at the end are closed there. No element is left out for its name alone if it is or holds
+    the page's article, or half of its text and no mere short notice.
     """
-    blocks, containers, words = [], Counter({"body": 1}), []
-    stack: list[tuple[str, str, bool]] = [("", "body", False)]  # tag, path, furniture
+    found, words = [], []
+    tags, paths, parents, furniture, named = ["body"], ["body"], [0], [False], [False]
+    stack = [0]
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
-        if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text))
+        if text:
+            found.append((stack[-1], text))
 
     for token in _TOKEN.finditer(source):
         if (text := token["text"]) is not None:
@@ -90,20 +95,34 @@ def read_page(source: str) -> Page:
         if tag not in _CONTAINERS and tag != "head" or tag == "body" or tag in _VOID:
             continue
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if tags[stack[i]] == tag), 0)
             if depth:
                 del stack[depth:]
         elif not token["more"].endswith("/"):
             names = " ".join("".join(m) for m in _NAMED.findall(token["more"])).split()
-            inside_article = any(s[0] in ("article", "main") for s in stack)
-            called = " ".join(names)
-            furniture = stack[-1][2] or tag in _FURNITURE or bool(_FURNITURE_NAMES.search(called))
-            furniture |= not inside_article and (tag == "header" or bool(_HEADER_NAMES.search(called)))
-            path = f"{stack[-1][1]}/{'.'.join([tag, *names])}"
-            stack.append((tag, path, furniture))
-            containers[path] += not furniture
+            outside = not any(tags[i] in ("article", "main") for i in stack)
+            furniture.append(tag in _FURNITURE or outside and tag == "header")
+            named.append(tag == "form" or any(_FURNITURE_NAMES.fullmatch(n) or outside and _HEADER_NAMES.fullmatch(n) for n in names))
+            tags.append(tag)
+            paths.append(f"{paths[stack[-1]]}/{'.'.join([tag, *names])}")
+            parents.append(stack[-1])
+            stack.append(len(tags) - 1)
     close_block()
-    return Page(blocks, +containers)
+
+    chars = [0] * len(tags)
+    for i, text in found:
+        chars[i] += len(text)
+    for i in range(len(tags) - 1, 0, -1):
+        if furniture[i]:
+            chars[i] = 0
+        chars[parents[i]] += chars[i]
+    article = max((i for i, tag in enumerate(tags) if tag in ("article", "main")), key=chars.__getitem__, default=0)
+    if chars[article] >= ARTICLE_SHARE * chars[0]:
+        while article:
+            named[article], article = False, parents[article]
+    for i in range(1, len(tags)):
+        furniture[i] |= furniture[parents[i]] or named[i] and (chars[i] < NOTICE_CHARS or 2 * chars[i] < chars[0])
+    return Page([(paths[i], text) for i, text in found if not furniture[i]], Counter(p for p, out in zip(paths, furniture) if not out))
 
 
 def _key(path: str, text: str = "") -> int:
