@@ -2,11 +2,10 @@
 
 Pages of a host are filled in from a template. A token here is an element (named by its path of
 containers, ids and classes) or a whole block of text. Tokens with the same occurrence vector over
-the host's pages, as many times on each page, form an equivalence class and belong to the same
-part of the template. The class of the page body is the outermost part; the classes of elements
-inside it nest in it. What the template leaves open are slots: the main text is the slot of the
-innermost outer-class element that holds most of the text (an article needs a quarter), without the blocks that are themselves
-part of the template and without elements that are page furniture by name.
+the host's pages, as many times on each page, form an equivalence class. A class of several tokens
+on enough pages is part of a template, be it of all pages or of one layout, and its blocks of text are
+not main text. Of what is left, a page's main text is all of it, or only that in its articles if they
+hold nearly all. Elements that are page furniture by name are left out before.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import look_up, written
 
 LEAST_PAGES = 10
+LEAST_SHARE = 0.01
 NOTICE_CHARS = 200
-MAIN_SHARE, ARTICLE_SHARE = 0.6, 0.25
+NEARLY_ALL, ARTICLE_SHARE = 0.8, 0.25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -131,58 +131,57 @@ def _key(path: str, text: str = "") -> int:
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per page and distinct token, with its count and the characters below it."""
+    """One row per page and distinct token, with its count; pages without text have none."""
     for batch in batches:
         for at in range(0, len(batch), 200):
             rows = []
             for host, row, source in batch.iloc[at : at + 200].itertuples(index=False):
                 page = read_page(source)
-                below = Counter()
-                for path, text in page.blocks:
-                    for end in [i for i, c in enumerate(path) if c == "/"] + [len(path)]:
-                        below[path[:end]] += len(text)
-                rows += [(host, row, _key(path), path, n, below[path]) for path, n in page.containers.items()]
-                rows += [(host, row, _key(*block), None, n, len(block[1])) for block, n in Counter(page.blocks).items()]
-            yield pd.DataFrame(rows, columns=["host", "row", "token", "path", "n", "chars"])
+                if page.blocks:
+                    rows += [(host, row, _key(path), path == "body", False, n) for path, n in page.containers.items()]
+                    rows += [(host, row, _key(*block), False, True, n) for block, n in Counter(page.blocks).items()]
+            yield pd.DataFrame(rows, columns=["host", "row", "token", "body", "block", "n"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """One row per host (``of_host``): path of the ``main`` element and the ``fixed`` blocks of its template.
+    """One row per host (``of_host``) with the ``fixed`` blocks of its templates.
 
     ``pages`` holds ``host``, ``row`` and ``html``. An occurrence vector is kept as a fingerprint, the
     exclusive-or of a hash per (page, count), so it is merged before the shuffle and a host with
-    very many pages is no hot key. Text counts as template only on hosts of ``LEAST_PAGES`` pages.
+    very many pages is no hot key. A class needs two tokens, ``LEAST_PAGES`` pages and ``LEAST_SHARE`` of the
+    host's pages; the share bounds the number of blocks per host.
     """
-    tokens = pages.select("host", "row", "html").mapInPandas(_tokens, "host string, row bigint, token bigint, path string, n bigint, chars bigint")
+    tokens = pages.select("host", "row", "html").mapInPandas(_tokens, "host string, row bigint, token bigint, body boolean, block boolean, n bigint")
     vectors = written(
-        tokens.groupBy("host", "token", "path")
-        .agg(F.bit_xor(F.xxhash64("row", "n")).alias("vector"), F.count("row").alias("pages"), F.sum("chars").alias("chars"))
-        .where(F.col("path").isNotNull() | (F.col("pages") >= LEAST_PAGES)),
+        tokens.groupBy("host", "token", "body", "block").agg(F.bit_xor(F.xxhash64("row", "n")).alias("vector"), F.count("row").alias("pages")).where(F.col("pages") >= LEAST_PAGES),
         "page-tokens",
     )
-    outer = vectors.where("path = 'body'").select(F.col("host").alias("of"), F.col("vector").alias("outer"), F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    members = look_up(vectors, written(outer, "page-bodies"), {"host": "of"}, F.col("token"), how="inner").where("vector = outer and pages = all_pages")
-    depth = F.size(F.split("path", "/"))
-    named = F.col("path").rlike(r"/(article|main)[^/]*$")
-    holds_most = F.col("path").isNotNull() & (F.col("chars") >= F.when(named, ARTICLE_SHARE).otherwise(MAIN_SHARE) * F.col("all_chars"))
-    return members.groupBy(F.col("host").alias("of_host")).agg(
-        F.max_by("path", F.when(holds_most, F.struct(named, depth))).alias("main"),
-        F.collect_list(F.when(F.col("path").isNull(), F.col("token"))).alias("fixed"),
-    )
+    hosts = written(vectors.where("body").select(F.col("host").alias("of"), F.col("pages").alias("all_pages")), "page-hosts")
+    frequent = look_up(vectors, hosts, {"host": "of"}, F.col("token"), how="inner").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+    classes = frequent.groupBy("host", "vector", "pages").agg(F.count("token").alias("size"), F.collect_list(F.when(F.col("block"), F.col("token"))).alias("blocks"))
+    return classes.where("size > 1").groupBy(F.col("host").alias("of_host")).agg(F.flatten(F.collect_list("blocks")).alias("fixed"))
 
 
-def main_text(page: Page, main: str | None, fixed: set[int]) -> str:
-    """The blocks in the main slot, joined by line feeds.
+def main_text(page: Page, fixed: set[int] | None) -> str:
+    """The blocks of main text, joined by line feeds.
 
-    A page without the host's main element uses its own article, or else its whole body. If the
-    template's blocks make up most of the slot, the pages are copies of one article and stay whole.
+    If the template's blocks make up most of the text, the pages are copies of one article and stay whole.
+    Where no template is known (``fixed`` is None), text outside the articles may well be menus, and
+    articles with half of the text are enough.
     """
-    within = [b for b in page.blocks if main and (b[0] == main or b[0].startswith(main + "/"))]
-    if not within:
-        within = [b for b in page.blocks if re.search(r"/(article|main)\b", b[0])] or page.blocks
-    open_slots = [b for b in within if _key(*b) not in fixed] if fixed else within
-    if 2 * sum(len(text) for _, text in open_slots) >= sum(len(text) for _, text in within):
-        within = open_slots
+
+    def size(blocks: list[tuple[str, str]]) -> int:
+        return sum(len(text) for _, text in blocks)
+
+    def in_articles(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        return [b for b in blocks if re.search(r"/(article|main)(?![^./])", b[0])]
+
+    within = [b for b in page.blocks if _key(*b) not in fixed] if fixed else page.blocks
+    if 2 * size(within) < size(in_articles(page.blocks) or page.blocks):
+        within = page.blocks
+    articles = in_articles(within)
+    if size(articles) >= (0.5 if fixed is None else NEARLY_ALL) * size(within):
+        within = articles
     return "\n".join(text for _, text in within)
 
 
@@ -201,11 +200,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 texts = [
-                    main_text(read_page(source), main, set() if fixed is None else set(fixed))
-                    for source, main, fixed in zip(part["html"], part["main"], part["fixed"])
+                    main_text(read_page(source), None if fixed is None else set(fixed))
+                    for source, fixed in zip(part["html"], part["fixed"])
                 ]
                 yield pd.DataFrame({"page_id": part["page_id"], "url": part["url"], "text": texts})
 
     page_id = rows.schema["page_id"].dataType.simpleString()
-    texts = known.select("page_id", "url", "html", "main", "fixed").mapInPandas(extract, f"page_id {page_id}, url string, text string")
+    texts = known.select("page_id", "url", "html", "fixed").mapInPandas(extract, f"page_id {page_id}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
