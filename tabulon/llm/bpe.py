@@ -40,7 +40,7 @@ _LONG_WORD = 400
 _REMEMBERED = 400_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in vocabulary files.
 
     Printable Latin-1 characters stand for themselves, the other bytes take letters from 256 on.
@@ -56,7 +56,7 @@ class Codec(dict):
     def __init__(self, definition: str):
         super().__init__()
         spec = json.loads(definition)
-        vocabulary, letters = spec["model"]["vocab"], _byte_letters()
+        vocabulary, letters = spec["model"]["vocab"], byte_letters()
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.byte_ids = [vocabulary[letter] for letter in letters]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.llm import bpe, exact_dedup, language, mixing, near_dedup, page_template, quality, token_shards, toxicity, warc
+from tabulon.llm import alignment, bpe, context_tree, divergence, exact_dedup, language, mixing, near_dedup, page_template, quality, token_shards, toxicity, warc
 from tabulon.session import new_run_dir
 from tabulon.sources.tables import table_path
 
@@ -66,3 +66,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from part of those with a known one."""
     return language.language_report(_read(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that mark each source."""
+    return divergence.divergence_report(_read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return alignment.alignment_report(_read(spark, data_dir, "documents"), alignment.vocabularies())
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a context tree and under word frequencies."""
+    return context_tree.score_report(_read(spark, data_dir, "documents"))

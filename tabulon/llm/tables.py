@@ -13,13 +13,13 @@ SALTS = 16
 BROADCAST_ROWS = 20_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` under the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor instead of recomputing ``df``.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -144,6 +144,21 @@ def span_hashes(texts: Texts, spans: Spans, lower: bool = False) -> np.ndarray:
     return mix((total[spans.end] - total[spans.start]) * back[spans.start])
 
 
+def span_strings(texts: Texts, spans: Spans, lower: bool = False) -> pa.StringArray:
+    """The spans as Arrow strings, with A-Z lower-cased on request. They must not overlap or cut a character."""
+    edge = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    edge[spans.start] += 1
+    edge[spans.end] -= 1
+    raw = texts.data[np.cumsum(edge[:-1], dtype=np.int8).astype(bool)]
+    offsets = np.concatenate([[0], np.cumsum(spans.end - spans.start)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(spans.start), pa.py_buffer(offsets), pa.py_buffer(lower_bytes(raw) if lower else raw))
+
+
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z lower-cased."""
+    return _LOWER.astype(np.uint8)[data]
+
+
 def window_hashes(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first position of every window of ``size`` consecutive words of one text."""
     n = len(hashes) - size + 1
