@@ -16,6 +16,7 @@ from tabulon.plans import finance as fin
 from tabulon.plans.forecast import revenue_forecast
 from tabulon.session import new_run_dir, run_concurrently
 from tabulon.sources.tables import read_table, table_path
+from tabulon.sources.views import publish_view
 
 REQUIRED = (fin.ACTUAL, fin.BUDGET, fin.FORECAST)
 
@@ -191,3 +192,22 @@ def ledger_late_arrivals(spark: SparkSession, data_dir: str, min_days: int = 30)
 def scenario_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-canonical scenario texts with the canonical scenario they resemble."""
     return fin.scenario_variants(read_table(spark, data_dir, "gl_postings"))
+
+
+def pnl_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the Actual P&L of each month changed with the postings of every later load month."""
+    p, a, _ = _ledger(spark, data_dir)
+    return fin.pnl_revision_history(p, a)
+
+
+def report_view_reconciliation(
+    spark: SparkSession, data_dir: str, view_name: str = "finance_report", views_dir: str | None = None
+) -> DataFrame:
+    """Publish the wide reporting view and reconcile it with the ledger per month and scenario.
+
+    The definition is kept under ``views_dir`` (default: a folder beside the shared checkpoints), where any later session
+    finds it with ``tabulon.sources.views.open_view``. It replaces an earlier view of that name.
+    """
+    paths = [table_path(data_dir, t) for t in ("gl_postings", "gl_accounts", "cost_centers")]
+    view = publish_view(spark, view_name, fin.wide_view_query(*paths), views_dir)
+    return fin.view_reconciliation(*_ledger(spark, data_dir), view)

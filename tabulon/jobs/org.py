@@ -28,3 +28,8 @@ def org_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_unreachable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees cut off from the top of the organisation, with the reason."""
     return org.org_unreachable(read_table(spark, data_dir, "employees"))
+
+
+def org_subtree_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee numbers in which every manager's team is one range, for access rules and team reports."""
+    return org.org_subtree_ranges(read_table(spark, data_dir, "employees"))

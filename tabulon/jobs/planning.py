@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import planning
+from tabulon.plans import demand, planning
 from tabulon.session import new_run_dir
 from tabulon.sources.tables import read_table
 
@@ -41,3 +41,8 @@ def restaurant_daily_profit(spark: SparkSession, data_dir: str, out_dir: str | N
     path = f"{out_dir or new_run_dir(spark, 'restaurant_daily_profit')}/daily_profit"
     planning.restaurant_daily_profit(*_tables(spark, data_dir, *names)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every menu item on the latest four weeks, and what was forecast for them before."""
+    return demand.item_demand_forecast(*_tables(spark, data_dir, "pos_order_lines", "menu_items"))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulon.plans import retail as rt
+from tabulon.session import new_run_dir
 from tabulon.sources.tables import read_table
 
 
@@ -96,3 +97,13 @@ def approx_customers_per_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery cities whose spellings collide after normalisation, per state."""
     return rt.city_name_variants(_orders(spark, data_dir))
+
+
+def customers_any_period(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct customers per state for any run of months, for dashboards with a free choice of period.
+
+    Writes the monthly summary to ``<out_dir>/customer_months``; all periods are told from it alone.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'customers_any_period')}/customer_months"
+    rt.customer_month_summary(_orders(spark, data_dir)).coalesce(1).write.parquet(path)
+    return rt.customers_any_period(spark.read.parquet(path))

@@ -59,7 +59,7 @@ def frequent_customers(spark: SparkSession, data_dir: str, over: int = 100) -> D
 def high_value_customers(
     spark: SparkSession,
     data_dir: str,
-    year: int = 2025,
+    year: int = 1997,
     min_orders: int = 5,
     value_over: float = 10000,
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_customers(
-    spark: SparkSession, data_dir: str, year: int = 2024, over: int = 20
+    spark: SparkSession, data_dir: str, year: int = 1997, over: int = 3
 ) -> DataFrame:
     """Customers with more than ``over`` orders in ``year``, with all their columns."""
     return sl.active_customers(read_table(spark, data_dir, "customer"), orders(spark, data_dir),
@@ -95,7 +95,7 @@ def active_customers(
 
 
 def customer_value_over(
-    spark: SparkSession, data_dir: str, year: int = 2024, value_over: float = 250000
+    spark: SparkSession, data_dir: str, year: int = 1997, value_over: float = 250000
 ) -> DataFrame:
     """Customers whose ordered value in ``year`` exceeds ``value_over``."""
     return sl.customer_value_over(orders(spark, data_dir), lines(spark, data_dir),

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabulon.functions.columns import year_month
 from tabulon.session import new_run_dir, run_concurrently
-from tabulon.sources.csv_locale import load_regional_csv
+from tabulon.sources.csv_locale import load_regional_csv, read_with_faults
 from tabulon.sources.tables import OWN_TABLES, SCHEMAS, read_table
 
 # Partition column of each large table: (name, type, expression builder). Till lines are read by
@@ -128,3 +128,20 @@ def csv_locale_load(
     return spark.createDataFrame(
         rows, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )
+
+
+def till_export_import(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Import till lines from regional CSV exports that contain faulty lines.
+
+    Writes the sound lines to the typed table ``<out_dir>/pos_order_lines`` and the others, with the columns
+    that could be read, their faults and their original text, to ``<out_dir>/quarantine``. Returns every
+    line of both tables with its faults.
+    """
+    out = out_dir or new_run_dir(spark, "till_export_import")
+    parsed = f"{out}/parsed"
+    read_with_faults(spark, csv_path, StructType.fromDDL(SCHEMAS["pos_order_lines"])).write.parquet(parsed)
+    lines = spark.read.parquet(parsed)
+    write_typed_table(lines.where("faults is null"), "pos_order_lines", f"{out}/pos_order_lines")
+    lines.where("faults is not null").write.parquet(f"{out}/quarantine")
+    sound = read_typed_table(spark, "pos_order_lines", f"{out}/pos_order_lines").withColumn("faults", F.lit(None).cast("string"))
+    return sound.union(spark.read.schema(lines.schema).parquet(f"{out}/quarantine").drop("original"))

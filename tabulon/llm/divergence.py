@@ -26,7 +26,7 @@ from tabulon.llm.tables import empty_for_null, look_up, written
 LEAST_TEXTS = 3
 TOP_TERMS = 200
 _BILLION = 10**9
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 8 << 20
 TILE = 512
 _HELD_SUMS = 1 << 21
 

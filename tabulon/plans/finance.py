@@ -312,6 +312,19 @@ def finance_wide_view(postings: DataFrame, accounts: DataFrame, centers: DataFra
     )
 
 
+def wide_view_query(postings: str, accounts: str, centers: str) -> str:
+    """The flat reporting view as SQL over three Parquet tables, given by path."""
+    return f"""
+        SELECT posting_date, year(posting_date) AS year, month(posting_date) AS month,
+               date_format(posting_date, 'yyyy-MM') AS year_month, entity_id, cost_center_name,
+               account_name, account_group, pnl_line, sign_multiplier, scenario, amount,
+               CAST(amount * sign_multiplier AS DECIMAL(38, 2)) AS amount_pnl
+        FROM parquet.`{postings}`
+        JOIN parquet.`{accounts}` USING (account_id)
+        JOIN parquet.`{centers}` USING (cost_center_id)
+    """
+
+
 def publish_wide_view(
     spark: SparkSession, postings: str, accounts: str, centers: str, name: str = "finance_wide_view"
 ) -> DataFrame:
@@ -320,16 +333,7 @@ def publish_wide_view(
     The view is kept in the session catalog, so other sessions see it; with a metastore it
     outlives the application. It replaces any earlier view of that name.
     """
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {name} AS
-        SELECT posting_date, year(posting_date) AS year, month(posting_date) AS month,
-               date_format(posting_date, 'yyyy-MM') AS year_month, entity_id, cost_center_name,
-               account_name, account_group, pnl_line, sign_multiplier, scenario, amount,
-               CAST(amount * sign_multiplier AS DECIMAL(38, 2)) AS amount_pnl
-        FROM parquet.`{postings}`
-        JOIN parquet.`{accounts}` USING (account_id)
-        JOIN parquet.`{centers}` USING (cost_center_id)
-    """)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {wide_view_query(postings, accounts, centers)}")
     return spark.table(name)
 
 
@@ -565,3 +569,82 @@ LEFT JOIN (VALUES ('actual', 'Actual'), ('budget', 'Budget'), ('forecast', 'Fore
 WHERE p.scenario IS NULL OR p.scenario NOT IN ('Actual', 'Budget', 'Forecast')
 GROUP BY p.scenario, k.canonical_scenario ORDER BY rows_cnt DESC
 """
+
+
+def view_reconciliation(
+    postings: DataFrame, accounts: DataFrame, centers: DataFrame, view: DataFrame
+) -> DataFrame:
+    """Rows and amounts of the ledger and of a published reporting view, per month and scenario.
+
+    The view drops postings without a known account or cost centre; they are counted, so
+    ``ledger_rows = view_rows + unknown_account_rows + unknown_center_rows``.
+    """
+    known = accounts.select("account_id", F.lit(True).alias("known_account"))
+    on_file = centers.select("cost_center_id", F.lit(True).alias("known_center"))
+    account, center = (F.col(c).isNotNull() for c in ("known_account", "known_center"))
+    total = money(F.coalesce(F.sum("amount"), F.lit(0)))
+    ledger = (
+        postings.join(known, "account_id", "left").join(on_file, "cost_center_id", "left")
+        .groupBy(year_month("posting_date").alias("year_month"), "scenario")
+        .agg(
+            F.count(F.lit(1)).alias("ledger_rows"), total.alias("ledger_amount"),
+            F.count_if(~account).alias("unknown_account_rows"),
+            F.count_if(account & ~center).alias("unknown_center_rows"),
+        )
+    )
+    shown = view.groupBy(F.col("year_month").alias("of_month"), F.col("scenario").alias("of_scenario")).agg(
+        F.count(F.lit(1)).alias("view_rows"), total.alias("view_amount")
+    )
+    same = (F.col("year_month") == F.col("of_month")) & F.col("scenario").eqNullSafe(F.col("of_scenario"))
+    return ledger.join(shown, same, "left").select(
+        "year_month", "scenario", "ledger_rows", "ledger_amount",
+        F.coalesce("view_rows", F.lit(0)).alias("view_rows"),
+        money(F.coalesce("view_amount", F.lit(0))).alias("view_amount"),
+        "unknown_account_rows", "unknown_center_rows",
+    )
+
+
+VIEW_RECONCILIATION_SQL = """
+SELECT strftime(p.posting_date, '%Y-%m') AS year_month, p.scenario, count(*) AS ledger_rows,
+       coalesce(sum(p.amount), 0)::DECIMAL(38,2) AS ledger_amount,
+       count(*) FILTER (a.account_id IS NOT NULL AND c.cost_center_id IS NOT NULL) AS view_rows,
+       coalesce(sum(p.amount) FILTER (a.account_id IS NOT NULL AND c.cost_center_id IS NOT NULL), 0)::DECIMAL(38,2) AS view_amount,
+       count(*) FILTER (a.account_id IS NULL) AS unknown_account_rows,
+       count(*) FILTER (a.account_id IS NOT NULL AND c.cost_center_id IS NULL) AS unknown_center_rows
+FROM gl_postings p
+LEFT JOIN gl_accounts a ON p.account_id = a.account_id
+LEFT JOIN cost_centers c ON p.cost_center_id = c.cost_center_id
+GROUP BY 1, 2
+"""
+
+
+def pnl_revision_history(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The Actual P&L of each month as it was known after each load month.
+
+    Two time axes: the month a posting belongs to and the month it arrived in. The running sum goes over
+    the monthly totals only, a few rows per line, so a busy line is no hot key.
+    """
+    acc = accounts.select("account_id", "pnl_line", "sign_multiplier")
+    signed = F.col("amount") * F.col("sign_multiplier")
+    added = (
+        postings.where(F.col("scenario") == ACTUAL).join(acc, "account_id")
+        .groupBy(year_month("posting_date").alias("year_month"), "pnl_line", year_month("loaded_at").alias("load_month"))
+        .agg(money(F.coalesce(F.sum(signed), F.lit(0))).alias("added_amt"))
+    )
+    so_far = Window.partitionBy("year_month", "pnl_line").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("known_amt", money(F.sum("added_amt").over(so_far)))
+
+
+PNL_REVISION_HISTORY_SQL = """
+WITH added AS (
+  SELECT strftime(p.posting_date, '%Y-%m') AS year_month, a.pnl_line,
+         strftime(p.loaded_at, '%Y-%m') AS load_month,
+         coalesce(sum(p.amount * a.sign_multiplier), 0)::DECIMAL(38,2) AS added_amt
+  FROM gl_postings p JOIN gl_accounts a ON p.account_id = a.account_id
+  WHERE p.scenario = 'Actual' GROUP BY ALL)
+SELECT n.year_month, n.pnl_line, n.load_month, n.added_amt,
+       (SELECT sum(e.added_amt) FROM added e
+        WHERE e.year_month = n.year_month AND e.pnl_line IS NOT DISTINCT FROM n.pnl_line
+          AND e.load_month <= n.load_month)::DECIMAL(38,2) AS known_amt
+FROM added n
+"""

@@ -18,6 +18,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabulon.session import ensure_checkpoint_dir
 
@@ -234,3 +235,32 @@ SELECT w.employee_id,
          ::DECIMAL(38,2) AS team_hourly_rate
 FROM w
 """
+
+
+_IDS_PER_BUCKET = 4096
+
+
+def org_subtree_ranges(employees: DataFrame) -> DataFrame:
+    """Number reachable employees so that everyone below a manager is one range of numbers.
+
+    An employee's number is its manager's plus one plus the sizes of the teams of all earlier siblings. So the
+    numbers are sums of such offsets along the way to the root, taken by pointer doubling: every round adds the
+    offsets of twice as many managers. Sizes of earlier siblings are summed per bucket of employee
+    ids first, so that a manager with very many reports is spread over many tasks. Employees who reach no root are absent.
+    """
+    ensure_checkpoint_dir(employees.sparkSession)
+    teams = org_span_of_control(employees).select("employee_id", (F.col("total_reports") + 1).alias("size"))
+    staff = employees.select("employee_id", "manager_id").join(teams, "employee_id").withColumn("bucket", F.floor(F.col("employee_id") / _IDS_PER_BUCKET))
+    earlier = Window.unboundedPreceding, -1
+    before = F.sum("size").over(Window.partitionBy("of", "of_bucket").orderBy("employee_id").rowsBetween(*earlier))
+    buckets = staff.groupBy(F.col("manager_id").alias("of"), F.col("bucket").alias("of_bucket")).agg(F.sum("size").alias("held"))
+    buckets = buckets.withColumn("ahead", F.sum("held").over(Window.partitionBy("of").orderBy("of_bucket").rowsBetween(*earlier))).drop("held")
+    same = F.col("manager_id").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("of_bucket"))
+    offset = F.coalesce("ahead", F.lit(0)) + F.coalesce(before, F.lit(0)) + 1
+    state = staff.join(buckets, same).select("employee_id", "size", F.col("manager_id").alias("hop"), offset.alias("number")).checkpoint()
+    while not state.where("hop is not null").isEmpty():
+        up = state.select(F.col("employee_id").alias("up_id"), F.col("hop").alias("up_hop"), F.col("number").alias("up_number"))
+        moving = state.where("hop is not null").join(up, F.col("hop") == F.col("up_id"))
+        moved = moving.select("employee_id", "size", F.col("up_hop").alias("hop"), (F.col("number") + F.col("up_number")).alias("number"))
+        state = state.where("hop is null").union(moved).checkpoint()
+    return state.select("employee_id", F.col("number").alias("range_start"), (F.col("number") + F.col("size") - 1).alias("range_end"))

@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import money, ratio, shift_hours, year_month
+from tabulon.functions.columns import clock_seconds, money, ratio, shift_hours, year_month
 from tabulon.operators.quality import audit
 from tabulon.sources.tables import CONSTRAINTS, column_names
 
@@ -548,3 +548,46 @@ def like_filter(items: DataFrame, pattern: str) -> DataFrame:
 
 
 LIKE_FILTER_SQL = r"SELECT * FROM menu_items WHERE item_name LIKE '%Reg' ESCAPE '\'"
+
+
+def with_clock_times(rota: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The rota with the clock times of its shifts, for a business that keeps them in a separate table.
+
+    ``shifts`` has ``shift_id``, ``start_time`` and ``end_time``; entries of unknown shifts have none.
+    """
+    times = shifts.select("shift_id", "start_time", "end_time")
+    return rota.drop("start_time", "end_time").join(times, "shift_id", "left")
+
+
+def shift_sales(rota: DataFrame, shifts: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Staff, orders and sales of every shift worked.
+
+    A shift's time is cut into hour cells, and till lines join it by the hour they fall in before the exact
+    times are compared. No line meets a shift of another hour, and a line within several shifts
+    counts in each. Shifts without lines or clock times have no orders.
+    """
+    hours = shift_hours("start_time", "end_time")
+    begin = clock_seconds("start_time")
+    worked = with_clock_times(
+        rota.groupBy(F.to_date("date").alias("date"), "shift_id").agg(
+            F.count_distinct("staff_id").alias("workers"), F.count(F.lit(1)).alias("entries")
+        ), shifts,
+    ).withColumns({"begin": begin, "end": begin + (hours * 3600).cast("int")})
+    first = F.unix_date("date") * 24
+    cells = F.sequence(first + F.floor(F.col("begin") / 3600), first + F.floor((F.col("end") - 1) / 3600))
+    midnight = "cast(date as timestamp_ntz)"
+    timed = worked.where("begin is not null").select(
+        "date", "shift_id", F.explode(cells).alias("cell"),
+        F.expr(f"{midnight} + make_dt_interval(0, 0, 0, begin)").alias("from"),
+        F.expr(f"{midnight} + make_dt_interval(0, 0, 0, end)").alias("until"),
+    )
+    sold = lines.join(items.select("item_id", "item_price"), "item_id", "left").select(
+        "order_id", "created_at", (F.col("quantity") * F.col("item_price")).alias("value"),
+        (F.unix_date(F.to_date("created_at")) * 24 + F.hour("created_at")).cast("bigint").alias("cell"),
+    )
+    during = sold.join(timed, "cell").where((F.col("created_at") >= F.col("from")) & (F.col("created_at") < F.col("until")))
+    sales = during.groupBy("date", "shift_id").agg(F.count_distinct("order_id").alias("orders"), F.sum("value").alias("sales"))
+    return worked.join(sales, ["date", "shift_id"], "left").select(
+        "date", "shift_id", "workers", (hours * F.col("entries")).alias("staff_hours"),
+        F.coalesce("orders", F.lit(0)).alias("orders"), money(F.coalesce("sales", F.lit(0))).alias("sales"),
+    )

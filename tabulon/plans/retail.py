@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tabulon.functions.columns import as_date, percent_1dp, share_percent_text, text_key
+from tabulon.functions.columns import as_date, percent_1dp, share_percent_text, text_key, year_month
 from tabulon.operators.ranking import ranked
 from tabulon.session import ensure_checkpoint_dir
 
@@ -440,3 +440,39 @@ def city_name_variants(orders: DataFrame) -> DataFrame:
         .where(F.col("spellings") > 1)
         .select("delivery_state", "city_key", "delivery_city", "orders")
     )
+
+
+def customer_month_summary(orders: DataFrame) -> DataFrame:
+    """Customers per state and month, split by the month of their previous order in that state.
+
+    This tells the exact number of distinct customers of any period: someone counts in the first month of the
+    period with an order, which is the one whose ``previous_month`` lies before the period. The
+    table grows with the number of months, not with orders or customers. Months in which no
+    customer is known have a row with 0.
+    """
+    months = orders.select("delivery_state", "customer_id", year_month("order_date").alias("month")).distinct()
+    own = Window.partitionBy("delivery_state", "customer_id").orderBy("month")
+    return (
+        months.withColumn("previous_month", F.lag("month").over(own))
+        .groupBy("delivery_state", "month", "previous_month").agg(F.count("customer_id").alias("customers"))
+    )
+
+
+def customers_any_period(summary: DataFrame) -> DataFrame:
+    """Distinct customers per state for every run of months, from ``customer_month_summary`` alone."""
+    begins = summary.select(F.col("delivery_state").alias("state"), F.col("month").alias("from_month")).distinct()
+    within = F.col("delivery_state").eqNullSafe(F.col("state")) & (F.col("month") >= F.col("from_month"))
+    new = F.when(F.col("previous_month").isNull() | (F.col("previous_month") < F.col("from_month")), F.col("customers"))
+    monthly = summary.join(begins, within).groupBy("delivery_state", "from_month", "month").agg(F.coalesce(F.sum(new), F.lit(0)).alias("new"))
+    so_far = Window.partitionBy("delivery_state", "from_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("delivery_state", "from_month", F.col("month").alias("to_month"), F.sum("new").over(so_far).alias("customers"))
+
+
+CUSTOMERS_ANY_PERIOD_SQL = """
+WITH o AS (SELECT DISTINCT delivery_state AS s, customer_id AS c, strftime(order_date, '%Y-%m') AS m FROM shop_orders),
+months AS (SELECT DISTINCT s, m FROM o)
+SELECT a.s AS delivery_state, a.m AS from_month, b.m AS to_month, count(DISTINCT o.c) AS customers
+FROM months a JOIN months b ON a.s IS NOT DISTINCT FROM b.s AND a.m <= b.m
+JOIN o ON o.s IS NOT DISTINCT FROM a.s AND o.m BETWEEN a.m AND b.m
+GROUP BY ALL
+"""

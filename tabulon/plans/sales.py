@@ -56,7 +56,7 @@ def high_value_customers(
     customers: DataFrame,
     orders: DataFrame,
     lines: DataFrame,
-    year: int = 2025,
+    year: int = 1997,
     min_orders: int = 5,
     value_over: float = 10000,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def ordered_products(products: DataFrame, lines: DataFrame, key: str = "product_
 
 
 def active_customers(
-    customers: DataFrame, orders: DataFrame, year: int = 2024, over: int = 20,
+    customers: DataFrame, orders: DataFrame, year: int = 1997, over: int = 3,
     key: str = "customer_id",
 ) -> DataFrame:
     """Customers with more than ``over`` orders in ``year``, all columns unchanged."""
@@ -119,7 +119,7 @@ def customer_value_over(
     orders: DataFrame,
     lines: DataFrame,
     products: DataFrame,
-    year: int = 2024,
+    year: int = 1997,
     value_over: float = 250000,
 ) -> DataFrame:
     """Customers whose ordered value in ``year`` exceeds ``value_over`` (known products only).
@@ -155,7 +155,7 @@ GROUP BY c.c_custkey, c.c_name HAVING count(*) > 100
 """
 
 HIGH_VALUE_CUSTOMERS_SQL = f"""
-WITH y AS (SELECT o_orderkey, o_custkey FROM orders WHERE year(o_orderdate) = 2025),
+WITH y AS (SELECT o_orderkey, o_custkey FROM orders WHERE year(o_orderdate) = 1997),
 cnt AS (SELECT o_custkey, count(DISTINCT o_orderkey) AS order_count FROM y GROUP BY o_custkey),
 val AS (SELECT y.o_custkey, sum(l.unit_price * l.quantity)::DECIMAL(38,2) AS total_value
         FROM {_LINES_SQL} l JOIN y ON l.order_id = y.o_orderkey GROUP BY y.o_custkey)
@@ -185,14 +185,14 @@ SELECT * FROM part WHERE p_partkey IN (SELECT l_partkey FROM lineitem)
 
 ACTIVE_CUSTOMERS_SQL = """
 SELECT * FROM customer WHERE c_custkey IN (
-  SELECT o_custkey FROM orders WHERE year(o_orderdate) = 2024
-  GROUP BY o_custkey HAVING count(*) > 20)
+  SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1997
+  GROUP BY o_custkey HAVING count(*) > 3)
 """
 
 CUSTOMER_VALUE_OVER_SQL = f"""
 SELECT o.o_custkey AS customer_id, sum(l.unit_price * l.quantity)::DECIMAL(38,2) AS order_value
 FROM {_LINES_SQL} l JOIN orders o ON l.order_id = o.o_orderkey
 JOIN part p ON l.product_id = p.p_partkey
-WHERE year(o.o_orderdate) = 2024
+WHERE year(o.o_orderdate) = 1997
 GROUP BY o.o_custkey HAVING sum(l.unit_price * l.quantity) > 250000
 """

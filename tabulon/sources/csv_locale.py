@@ -4,16 +4,14 @@ The exports use a byte-order mark, CRLF line ends, a header and ``;`` separators
 carry a comma and no trailing zeros (``4,2``, ``12``); timestamps are ``dd.MM.yyyy``, with
 ``HH:mm``, seconds and their fraction as far as they are needed; booleans are ``0``/``1``; an
 empty field is NULL and ``""`` an empty text. Fields holding ``;``, quotes, tabs or edge spaces
-are double-quoted, quotes doubled. A field cannot hold a line break, so that large files can be
-read in pieces; a row broken that way is reported.
+are double-quoted, quotes doubled, and so are fields with line breaks.
 
 Spark's CSV defaults would silently corrupt such files (``3,5`` read as decimal becomes 35.00,
 ``0``/``1`` read as boolean becomes NULL), so every column is read as text and converted
 explicitly with the ``try_`` functions. A value that fails conversion is reported in a rejects
 table with its raw text rather than turned into NULL, and so is a line with too few or too many
 fields. Decimals must fit the column's scale and hold no dot, since ``1.234`` may be a number of
-thousands and ``4,257`` would lose a digit. The BOM and CRLF need no handling: the
-header line is skipped and the reader accepts any line end.
+thousands and ``4,257`` would lose a digit.
 """
 
 from __future__ import annotations
@@ -21,42 +19,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
-    StructType, TimestampNTZType,
+    BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructType,
+    TimestampNTZType,
 )
 
-# Stand-in for a quoted empty field while reading; no exported text contains it.
-_EMPTY_TEXT = "\u0000"
+from tabulon.sources.csv_records import fields, read_records
+
 _STAMP = r"^(\d{2})\.(\d{2})\.(\d{4})(?: (\d{2}):(\d{2})(?::([0-5]\d(?:[.,]\d{1,6})?))?)?$"
-_MALFORMED = "__malformed"
+MALFORMED = "__malformed"
+RECORD = "__record"
 _FAILURES = "__failures"
 
 
 def read_text_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a regional CSV export with every column as text, keeping spaces and tabs.
+    """Read a regional CSV export with every column as text, keeping spaces, tabs and line breaks.
 
-    A further column ``__malformed`` holds the whole line where its number of fields is wrong.
+    A further column ``__malformed`` holds the whole record where its number of fields is wrong; of such
+    a record only the first field is read.
     """
-    names = [*schema.names, _MALFORMED]
-    text_schema = StructType([StructField(name, StringType(), True) for name in names])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", _EMPTY_TEXT)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _MALFORMED)
-        .csv(path)
-    )
-    return raw.select(*[
-        F.when(F.col(c) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(c)).alias(c)
-        for c in raw.columns
-    ])
+    rows = read_records(spark, path).select("record", fields(F.col("record")).alias("fields"))
+    whole = F.size("fields") == len(schema)
+    columns = [F.when(whole | F.lit(i == 0), F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(schema.names)]
+    return rows.select(*columns, F.when(~F.coalesce(whole, F.lit(False)), F.col("record")).alias(MALFORMED), F.col("record").alias(RECORD))
 
 
 def convert(text: Column, to: DataType) -> Column:
@@ -64,7 +48,7 @@ def convert(text: Column, to: DataType) -> Column:
     if isinstance(to, StringType):
         return text
     if isinstance(to, (IntegerType, LongType)):
-        return text.try_cast(to)
+        return F.when(text.rlike(r"^-?\d+$"), text).try_cast(to)
     if isinstance(to, DecimalType):
         exact = rf"^[+-]?\d+(,\d{{1,{to.scale}}})?$" if to.scale else r"^[+-]?\d+$"
         return F.when(text.rlike(exact), F.regexp_replace(text, ",", ".")).try_cast(to)
@@ -105,12 +89,12 @@ def load_regional_csv(
         for name, text, value in values
     ]))
     malformed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
-                                 F.col(_MALFORMED).alias("raw_value")))
+                                 F.col(MALFORMED).alias("raw_value")))
     key = schema.names[0]
     converted = raw.select(
         *[value.alias(name) for name, _, value in values],
         F.col(key).alias("__key"),
-        F.when(F.col(_MALFORMED).isNotNull(), malformed).otherwise(unreadable).alias(_FAILURES),
+        F.when(F.col(MALFORMED).isNotNull(), malformed).otherwise(unreadable).alias(_FAILURES),
     )
     if staging:
         converted.write.parquet(staging)
@@ -123,3 +107,17 @@ def load_regional_csv(
         "bad.column_name", "bad.raw_value",
     )
     return good, rejects
+
+
+def read_with_faults(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One row per record: its typed columns, ``faults`` and the record's text (``original``).
+
+    A value that is not exactly of its column's type is NULL, and ``faults`` names these columns in table
+    order, joined by commas. Of a record with too few or too many fields only the first is read, and
+    ``faults`` is ``fields``. Sound records have no faults.
+    """
+    text = read_text_columns(spark, path, schema)
+    typed = [convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    failed = [F.when(F.col(f.name).isNotNull() & value.isNull(), F.lit(f.name)) for f, value in zip(schema.fields, typed)]
+    columns = F.nullif(F.concat_ws(",", *failed), F.lit(""))
+    return text.select(*typed, F.when(F.col(MALFORMED).isNotNull(), F.lit("fields")).otherwise(columns).alias("faults"), F.col(RECORD).alias("original"))

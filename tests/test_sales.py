@@ -31,12 +31,11 @@ PARAMETERISED = [
     (lambda s, d: jobs.frequent_customers(s, d, over=15),
      sl.FREQUENT_CUSTOMERS_SQL.replace("> 100", "> 15")),
     (lambda s, d: jobs.high_value_customers(s, d, 1997, 3, 15000000),
-     sl.HIGH_VALUE_CUSTOMERS_SQL.replace("2025", "1997").replace(">= 5", ">= 3")
-     .replace("> 10000", "> 15000000")),
-    (lambda s, d: jobs.active_customers(s, d, 1997, 3),
-     sl.ACTIVE_CUSTOMERS_SQL.replace("2024", "1997").replace("> 20", "> 3")),
+     sl.HIGH_VALUE_CUSTOMERS_SQL.replace(">= 5", ">= 3").replace("> 10000", "> 15000000")),
+    (lambda s, d: jobs.active_customers(s, d, 1996, 2),
+     sl.ACTIVE_CUSTOMERS_SQL.replace("1997", "1996").replace("> 3", "> 2")),
     (lambda s, d: jobs.customer_value_over(s, d, 1997, 15000000),
-     sl.CUSTOMER_VALUE_OVER_SQL.replace("2024", "1997").replace("> 250000", "> 15000000")),
+     sl.CUSTOMER_VALUE_OVER_SQL.replace("> 250000", "> 15000000")),
 ]
 
 
@@ -47,6 +46,11 @@ def test_parameters_that_keep_rows(spark, sf_dir, run, sql):
     assert_matches(df, sf_dir, sql)
 
 
+@pytest.mark.parametrize("run", [jobs.high_value_customers, jobs.active_customers, jobs.customer_value_over])
+def test_default_year_holds_orders(spark, sf_dir, run):
+    assert not run(spark, sf_dir).isEmpty()
+
+
 def test_zero_versus_null(spark):
     cust = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id long, name string")
     orders = spark.createDataFrame([(10, 1, None)], "order_id long, customer_id long, order_date date")
