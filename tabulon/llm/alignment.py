@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,6 +23,7 @@ from tokenizers import Tokenizer
 from tabulon.llm.bpe import byte_letters
 from tabulon.llm.tables import look_up, written
 from tabulon.llm.text_arrays import pieces
+from tabulon.llm.worker_tables import worker_table
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 KNOWN_PAIRS = 1_000_000
@@ -99,12 +99,6 @@ class Tokenizers:
         return ";".join(groups), last_a * len(self.b_bytes) + last_b
 
 
-@lru_cache(maxsize=1)
-def _tokenizers(definition: str, model: bytes) -> Tokenizers:
-    """Built once per Python worker."""
-    return Tokenizers(definition, model)
-
-
 def vocabularies(folder: str | None = None) -> tuple[str, bytes]:
     """Contents of both vocabulary files in ``folder``, by default ``$TOKENIZER_DIR``."""
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -120,7 +114,7 @@ def aligned(docs: DataFrame, vocabulary: tuple[str, bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = _tokenizers(*shared.value)
+        both = worker_table(Tokenizers, *shared.value)
         for batch in batches:
             for first, end, _ in pieces(batch.column(1), 1 << 18):
                 rows, links = [], []

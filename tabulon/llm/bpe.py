@@ -16,7 +16,6 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -28,6 +27,7 @@ from pyspark.sql import types as T
 
 from tabulon.llm.tables import empty_for_null
 from tabulon.llm.text_arrays import pieces
+from tabulon.llm.worker_tables import worker_table
 
 VOCABULARY = "byte_bpe_50k.json"
 # The vocabulary's published split pattern; \s is spelled out as Unicode white space.
@@ -37,7 +37,7 @@ _WORDS = regex.compile(
 )
 _NEVER = 1 << 40
 _LONG_WORD = 400
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 
 
 def byte_letters() -> list[str]:
@@ -129,10 +129,9 @@ class Codec(dict):
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
 def codec(definition: str) -> Codec:
     """The codec of a vocabulary file's content, built once per Python worker."""
-    return Codec(definition)
+    return worker_table(Codec, definition)
 
 
 def vocabulary(path: str | None = None) -> str:

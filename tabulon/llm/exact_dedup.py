@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.cuckoo import DigestIndex
-from tabulon.llm.tables import empty_for_null, look_up, written
+from tabulon.llm.tables import empty_for_null, look_up, numbered, written
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GROUPS = "digest binary, keep_id bigint, keep_row bigint, group_size bigint"
@@ -102,12 +102,6 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One row of every group of equal texts, with all columns.
-
-    ``docs`` is scanned twice and must return its rows in the same order each time, as a
-    written table does.
-    """
-    numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
-    digests = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_digest(F.col("text")).alias("digest"))
-    rows = numbered.withColumn("digest", text_digest(F.col("doc.text")))
-    return _with_group(rows, digests).where("group_size is null or row = keep_row").select("doc.*")
+    """One row of every group of equal texts, with all columns."""
+    rows = numbered(docs).withColumn("digest", text_digest(F.col("doc.text")))
+    return _with_group(rows, rows.select("doc.doc_id", "row", "digest")).where("group_size is null or row = keep_row").select("doc.*")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import empty_for_null, look_up, written
+from tabulon.llm.tables import empty_for_null, look_up, numbered, written
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -109,9 +109,14 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     form one source. Texts without words give nothing. Repeated rows are separate documents.
     The shuffle depends on ids and texts only, so reruns agree.
     """
+    return _mixed(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), block_words)
+
+
+def _mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The report on documents with a ``row`` number, which are scanned once."""
     sized = written(
         docs.select(
-            F.col("doc_id"), F.col("source"), F.monotonically_increasing_id().alias("row"), n_words(F.col("text")).alias("size"),
+            F.col("doc_id"), F.col("source"), "row", n_words(F.col("text")).alias("size"),
             F.xxhash64("doc_id", "text").alias("shuffle"),
         ), "word-counts",
     )
@@ -135,9 +140,8 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    A document is taken whole: its part in the mix is rounded to 0, 1 or 2 copies. ``docs`` is
-    scanned twice and must return its rows in the same order each time, as a written table does.
+    A document is taken whole: its part in the mix is rounded to 0, 1 or 2 copies.
     """
-    copies = mix_report(docs).select(F.col("row").alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"), "size").where("size > 0 and copies > 0")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs)
+    copies = _mixed(rows.select("doc.doc_id", "doc.source", "doc.text", "row")).select(F.col("row").alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"), "size").where("size > 0 and copies > 0")
     return rows.join(written(copies, "copies"), F.col("row") == F.col("of")).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -23,6 +23,16 @@ def written(df: DataFrame, name: str, compression: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written down once: all columns as ``doc``, and a unique ``row`` number.
+
+    Numbers given while scanning depend on how files are split, which changes with the cluster's size.
+    Here they are stored with the rows, so every later scan sees the same ones.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return written(docs.select(doc, F.monotonically_increasing_id().alias("row")), "numbered-rows", compression="zstd")
+
+
 def empty_for_null(text: Column) -> Column:
     """A text column as a string, with NULL as the empty text."""
     return F.coalesce(text.cast("string"), F.lit(""))

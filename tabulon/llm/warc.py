@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm import files
-from tabulon.llm.tables import look_up, written
+from tabulon.llm.tables import look_up, numbered, written
 from tabulon.session import new_run_dir
 
 ARCHIVE_BYTES = 32 << 20
@@ -142,11 +142,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Of equal payloads of at least ``least_bytes`` bytes, the page with the smallest id keeps the
     payload (of repeated rows the first) and the others become revisits. NULL html is an empty payload.
     """
+    pages = numbered(pages.select("page_id", "url", "html")).select("doc.*", "row")
     html = F.coalesce("html", F.lit("")).cast("binary")
-    row = F.monotonically_increasing_id().alias("row")
-    digests = pages.select("page_id", row, F.octet_length(html).alias("size"), F.unhex(F.sha1(html)).alias("digest"))
+    digests = pages.select("page_id", "row", F.octet_length(html).alias("size"), F.unhex(F.sha1(html)).alias("digest"))
     first = written(_first_pages(digests, least_bytes), "first-pages")
-    rows = pages.select(F.col("page_id").cast("string").alias("page"), "url", html.alias("payload"), row, F.unhex(F.sha1(html)).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("string").alias("page"), "url", html.alias("payload"), "row", F.unhex(F.sha1(html)).alias("digest"))
     name = F.concat_ws(":", F.lit("urn:page"), F.coalesce("page", F.lit("")), F.col("row").cast("string"))
     target = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("first.page_id").cast("string"), F.lit("")), F.col("first.row").cast("string"))
     named = look_up(rows, first, {"digest": "of_digest"}, F.col("row")).select(

@@ -12,11 +12,10 @@ holds the rank of every slot, and a text's sample is a plain minimum over 16-bit
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 from tabulon.llm.text_arrays import mix
+from tabulon.llm.worker_tables import worker_table
 
 SLOTS = 1 << 13
 BANDS, ROWS = 32, 8
@@ -41,15 +40,9 @@ class _Tables:
         self.shingle_in_slot = np.zeros(SLOTS, dtype=np.uint64)
 
 
-@cache
-def _tables() -> _Tables:
-    """Built once per Python worker."""
-    return _Tables()
-
-
 def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``SAMPLES`` 64-bit samples of a text, given its distinct shingle hashes in rising order."""
-    tables, every = _tables(), np.arange(SAMPLES)
+    tables, every = worker_table(_Tables), np.arange(SAMPLES)
     slots = (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
     best = np.full(SAMPLES, np.inf, dtype=np.float32)
     sample = np.zeros(SAMPLES, dtype=np.uint64)
