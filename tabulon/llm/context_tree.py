@@ -6,7 +6,7 @@ of zeros and ones in the training texts and their Krichevsky-Trofimov estimate.
 mixes the estimates of all depths: a context weighs as much as it explained its own training bits better than
 its longer continuations did. A context that training never saw leaves the mixture.
 
-How it runs: texts lie in blocks of a few MB. Each block lists its distinct byte strings of ``DEPTH + 1``
+How it runs: texts lie in blocks of some 32 MB. Each block lists its distinct byte strings of ``DEPTH + 1``
 bytes once, whose counts are summed over the corpus. The tree is built by ranges of contexts that share
 their two latest bytes; only contexts of fewer than two bytes, at most 257, meet on the driver. Each block then gets back
 the probabilities of its own byte strings. No task holds the whole tree, which grows with the corpus.
@@ -20,6 +20,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from tabulon.llm.tables import written
 
 DEPTH = 5
 FOLDS, HELD_OUT = 5, 1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 _PIECE_BYTES = 1 << 20
 _END = 10
 _LOG_2 = float(np.log(2))
@@ -47,20 +48,20 @@ def byte_strings(texts: ta.Texts, words: ta.Spans) -> tuple[np.ndarray, np.ndarr
     edge = np.zeros(len(texts.data) + 2, dtype=np.int8)
     edge[words.start] += 1
     np.add.at(edge, words.end + ~last, -1)  # the white space after a word stays unless the word is the last
-    kept = np.flatnonzero(np.cumsum(edge[:-2], dtype=np.int8))
+    kept = np.cumsum(edge[:-2], dtype=np.int8).astype(bool)
     data = ta.lower_bytes(texts.data[kept])
     data[ta.IS_SPACE[data]] = 0x20
-    text = ta.text_of(kept, texts)
+    so_far = np.concatenate([[0], np.cumsum(kept)])[texts.starts]
     # Each text is preceded by DEPTH line breaks and followed by one.
-    stream = np.full(len(kept) + n * (DEPTH + 1), _END, dtype=np.uint64)
-    at = np.arange(len(kept)) + text * (DEPTH + 1) + DEPTH
-    stream[at] = data
-    ends = np.cumsum(np.bincount(text, minlength=n)) + np.arange(n) * (DEPTH + 1) + DEPTH
-    at = np.concatenate([at, ends])
-    keys = stream[at]
+    text = np.repeat(np.arange(n), np.diff(so_far))
+    at = np.arange(len(data)) + text * (DEPTH + 1)
+    stream = np.full(len(data) + n * (DEPTH + 1) + DEPTH, _END, dtype=np.int64)
+    stream[at + DEPTH] = data
+    keys = stream[DEPTH:].copy()
     for k in range(1, DEPTH + 1):
-        keys |= stream[at - k] << np.uint64(8 * (DEPTH + 1 - k))
-    return keys.astype(np.int64), np.concatenate([text, np.arange(n)])
+        keys |= stream[DEPTH - k : -k] << 8 * (DEPTH + 1 - k)
+    ends = so_far[1:] + np.arange(n) * (DEPTH + 1)
+    return keys[np.concatenate([at, ends])], np.concatenate([text, np.arange(n)])
 
 
 def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +70,9 @@ def _summed(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """The texts, followed by a row for each block with its byte strings, words and their counts in training texts.
+    """The texts in compressed pieces, and a row for each block with its byte strings, words and their counts in training texts.
 
-    The rows of a block lie next to each other; its closing row has no text.
+    A piece has the ids, training marks and lengths of its texts; the closing row of a block has no piece.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,21 +83,25 @@ def _blocks(docs: DataFrame) -> DataFrame:
             terms = pa.table({"word": pa.concat_arrays([w for w, _ in words]), "n": np.concatenate([c for _, c in words])}).group_by("word").aggregate([("n", "sum")]).combine_chunks()
             lists = [terms["word"].combine_chunks(), terms["n_sum"].combine_chunks()]
             lists = [distinct, n, *[x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in lists]]
-            values = [pa.array([block], pa.int64()), pa.nulls(1, pa.int64()), pa.array([False]), pa.nulls(1, pa.string())]
-            return pa.RecordBatch.from_arrays([*values, *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in lists]], names=names)
+            return row([None] * 4, lists)
+
+        def row(piece: list, lists: list) -> pa.RecordBatch:
+            columns = [pa.array([block], pa.int64()), *[pa.array([value], kind) for value, kind in zip(piece, kinds)]]
+            columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) if x is not None else pa.nulls(1, pa.list_(kind)) for x, kind in zip(lists, list_kinds)]
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
             for first, end, texts in ta.pieces(batch.column(2), _PIECE_BYTES):
                 learn = batch.column(1).slice(first, end - first).to_numpy(zero_copy_only=False)
                 spans = ta.words(texts)
                 own, text = byte_strings(texts, spans)
-                distinct, at = np.unique(own, return_inverse=True)
-                keys.append(distinct)
-                counts.append(np.bincount(at, learn[text], len(distinct)))
+                coded = pa.array(own).dictionary_encode()
+                keys.append(coded.dictionary.to_numpy())
+                counts.append(np.bincount(coded.indices.to_numpy(), learn[text], len(coded.dictionary)))
                 terms = ta.span_strings(texts, spans, lower=True).dictionary_encode()
                 words.append((terms.dictionary, np.bincount(terms.indices.to_numpy(), learn[spans.text], len(terms.dictionary)).astype(np.int64)))
-                rows = [pa.array(np.full(end - first, block)), *(batch.column(i).slice(first, end - first) for i in range(3))]
-                yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(end - first, pa.list_(kind)) for kind in (pa.int64(), pa.int64(), pa.string(), pa.int64())]], names=names)
+                ids = batch.column(0).slice(first, end - first).to_pylist()
+                yield row([ids, learn, np.diff(texts.starts), zstandard.compress(texts.data.tobytes(), 3)], [None] * 4)
                 size += len(texts.data)
                 if size >= BLOCK_BYTES:
                     yield close()
@@ -104,10 +109,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if keys:
             yield close()
 
-    names = ["block", "doc_id", "learn", "text", "strings", "string_n", "words", "word_n"]
-    schema = "block bigint, doc_id bigint, learn boolean, text string, strings array<bigint>, string_n array<bigint>, words array<string>, word_n array<bigint>"
+    names = ["block", "doc_ids", "learn", "lengths", "texts", "strings", "string_n", "words", "word_n"]
+    kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
+    list_kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64()]
+    schema = "block bigint, doc_ids array<bigint>, learn array<boolean>, lengths array<bigint>, texts binary, strings array<bigint>, string_n array<bigint>, words array<string>, word_n array<bigint>"
     # Blocks are numbered within a partition; the partition's own number makes them unique once written.
-    return docs.mapInArrow(collect, schema).withColumn("block", F.struct(F.spark_partition_id().alias("part"), F.col("block").alias("number")))
+    return docs.mapInArrow(collect, schema).withColumn("block", F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("block"))
 
 
 @cache
@@ -243,27 +250,38 @@ def _scored(blocks: DataFrame, values: DataFrame, end_count: int, total: int, di
         order = np.argsort(keys)
         keys, scores = keys[order], strings["value"].to_numpy()[order]
         word_set, counts = words["word"].combine_chunks(), words["value"].to_numpy()
-        column, found = rows["text"].combine_chunks(), []
-        for _, _, texts in ta.pieces(column, _PIECE_BYTES):
+        found = []
+        for piece in rows.to_batches(max_chunksize=1):
+            learn, lengths = (piece[c].flatten().to_numpy(zero_copy_only=False) for c in ("learn", "lengths"))
+            data = np.frombuffer(zstandard.decompress(piece["texts"][0].as_py()), dtype=np.uint8)
+            texts = ta.Texts(data, np.concatenate([[0], np.cumsum(lengths)]))
             spans = ta.words(texts)
             own, text = byte_strings(texts, spans)
+            coded = pa.array(own).dictionary_encode()
             terms = ta.span_strings(texts, spans, lower=True).dictionary_encode()
             count = counts[pc.index_in(terms.dictionary, value_set=word_set).to_numpy()][terms.indices.to_numpy()] if len(spans.start) else np.zeros(0)
             n = len(texts)
             found.append((
+                piece["doc_ids"].flatten(), pa.array(~learn),
                 np.bincount(spans.text, minlength=n) + 1,
                 np.bincount(spans.text, count > 0, n).astype(np.int64) + (end_count > 0),
                 np.bincount(spans.text, log_share(count), n) + log_share(np.float64(end_count)),
-                np.bincount(text, scores[np.searchsorted(keys, own)], n),
+                np.bincount(text, scores[np.searchsorted(keys, coded.dictionary.to_numpy())][coded.indices.to_numpy()], n),
             ))
-        return pa.table([rows["doc_id"], pc.invert(rows["learn"]), *map(np.concatenate, zip(*found))], names=names)
+        return pa.concat_tables([pa.table([*part[:2], *[pa.array(c, k) for c, k in zip(part[2:], kinds[2:])]], names=names) for part in found])
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
     kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    texts = blocks.where("text is not null").select(F.col("block").alias("of_block"), "doc_id", "learn", "text").groupBy("of_block")
+    texts = blocks.where("texts is not null").select(F.col("block").alias("of_block"), "doc_ids", "learn", "lengths", "texts").groupBy("of_block")
     return texts.cogroup(values.groupBy("block")).applyInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
+def _summed_over_blocks(blocks: DataFrame, items: str, counts: str, name: str) -> DataFrame:
+    """Each listed item as column ``name``, with its count ``n`` in all training texts and the ``blocks`` that hold it."""
+    each = blocks.where("texts is null").select("block", F.explode(F.arrays_zip(items, counts)).alias("item"))
+    return each.groupBy(F.col(f"item.{items}").alias(name)).agg(F.sum(f"item.{counts}").alias("n"), F.collect_list("block").alias("blocks"))
+
+
 def score_report(docs: DataFrame, learn: Column | None = None) -> DataFrame:
     """The log probability (base 10) of every text under the context tree (``score``) and under word frequencies.
 
@@ -276,16 +294,14 @@ def score_report(docs: DataFrame, learn: Column | None = None) -> DataFrame:
     learn = ~fold_is(F.col("doc_id"), FOLDS, HELD_OUT) if learn is None else F.coalesce(learn, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), learn.alias("learn"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     blocks = written(_blocks(rows), "score-blocks", compression="zstd")
-    listed = blocks.where("text is null")
-    strings = listed.select("block", F.explode(F.arrays_zip("strings", "string_n")).alias("s")).select("block", F.col("s.strings").alias("string"), F.col("s.string_n").alias("n"))
-    words = listed.select("block", F.explode(F.arrays_zip("words", "word_n")).alias("w")).select("block", F.col("w.words").alias("word"), F.col("w.word_n").alias("n"))
-    word_counts = written(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    ends = blocks.where("learn").count()
-    used, distinct = word_counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    strings = written(_summed_over_blocks(blocks, "strings", "string_n", "string"), "byte-strings", compression="zstd")
+    words = written(_summed_over_blocks(blocks, "words", "word_n", "word"), "word-counts", compression="zstd")
+    ends = blocks.select(F.coalesce(F.sum(F.size(F.filter("learn", lambda own: own))), F.lit(0))).first()[0]
+    used, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     total = used + ends
-    scores = written(_string_scores(strings.groupBy("string").agg(F.sum("n").alias("n"))), "string-scores")
-    values = strings.join(scores, "string").select("block", "string", F.lit(None).cast("string").alias("word"), "value").union(
-        words.drop("n").join(word_counts, "word").select("block", F.lit(None).cast("bigint"), "word", F.col("n").cast("double"))
+    scores = written(_string_scores(strings), "string-scores")
+    values = strings.join(scores, "string").select(F.explode("blocks").alias("block"), "string", F.lit(None).cast("string").alias("word"), "value").union(
+        words.select(F.explode("blocks"), F.lit(None).cast("bigint"), "word", F.col("n").cast("double"))
     )
     scored = _scored(blocks, values, ends, total, distinct + (ends > 0))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
