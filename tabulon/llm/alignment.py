@@ -11,11 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +23,12 @@ from tokenizers import Tokenizer
 from tabulon.llm.bpe import byte_letters
 from tabulon.llm.tables import look_up, written
 from tabulon.llm.text_arrays import pieces
+from tabulon.llm.token_shards import PATTERN
 from tabulon.llm.worker_tables import worker_table
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 KNOWN_PAIRS = 1_000_000
+_OLD_LETTERS = "\u0250"
 
 
 def common_stretches(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -34,17 +36,19 @@ def common_stretches(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
 
     ``a`` and ``b`` are rising and have the same last entry. Together the stretches hold every shared end once.
     """
-    found, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
+    found, i, j, size_a, size_b = [], 0, 0, len(a), len(b)
+    while i < size_a and j < size_b:
         if a[i] < b[j]:
             i += 1
         elif a[i] > b[j]:
             j += 1
         else:
             n, step, growing = 1, 1, True
-            most = min(len(a) - i, len(b) - j)
+            most = min(size_a - i, size_b - j)
             while step:
-                if n + step <= most and a[i + n : i + n + step] == b[j + n : j + n + step]:
+                end = n + step
+                # The last ends differ in most steps that fail, so they are compared before all.
+                if end <= most and a[i + end - 1] == b[j + end - 1] and (step == 1 or a[i + n : i + end] == b[j + n : j + end]):
                     n += step
                     step = step * 2 if growing else step // 2
                 else:
@@ -70,6 +74,8 @@ class Tokenizers:
         for token, i in known.items():
             self.a_bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        ranks = {self.a_bytes[i]: i for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        self.fast_a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.lengths = [np.array([len(t) for t in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes)]
         self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
 
@@ -77,11 +83,14 @@ class Tokenizers:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _ids_a(self, text: str) -> list[int]:
+        """Ids of A. Texts in letters that every Unicode version splits alike take the faster of two equal encoders."""
+        return self.fast_a.encode_ordinary(text) if max(text) < _OLD_LETTERS else self.a.encode(text, add_special_tokens=False).ids
+
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both tokenizers for each text; none if a text is empty or a tokenizer changes its bytes."""
-        left = self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, left, self.b.encode(texts, num_threads=1)):
-            a, whole = a.ids, f" {text}".encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, whole = self._ids_a(f" {text}"), f" {text}".encode()
             same = text and all(b"".join(map(side.__getitem__, ids)) == whole for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
             yield (a, b) if same else ([], [])
 
@@ -89,13 +98,16 @@ class Tokenizers:
         """The groups as text (``a1,a2|b1;a3|b2,b3``) and the links ``a * (size of B) + b`` of one text."""
         ends = (np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b)))
         stretches = common_stretches(*ends)
-        names_a, names_b = ([self.names[t] for t in ids] for ids in (a, b))
+        names_a, names_b = (list(map(self.names.__getitem__, ids)) for ids in (a, b))
         groups, i, j = [], 0, 0
         for at_a, at_b, n in stretches:
-            groups.append(f"{','.join(names_a[i : at_a + 1])}|{','.join(names_b[j : at_b + 1])}")
+            groups.append(",".join(names_a[i : at_a + 1]) + "|" + ",".join(names_b[j : at_b + 1]))
             i, j = at_a + n, at_b + n
-            groups += map("|".join, zip(names_a[at_a + 1 : i], names_b[at_b + 1 : j]))
-        last_a, last_b = (np.array(side, dtype=np.int64)[list(chain.from_iterable(range(s[k], s[k] + s[2]) for s in stretches))] for k, side in enumerate((a, b)))
+            if n > 1:
+                groups += map("|".join, zip(names_a[at_a + 1 : i], names_b[at_b + 1 : j]))
+        first_a, first_b, n = np.array(stretches).T
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        last_a, last_b = (np.array(side, dtype=np.int64)[np.repeat(first, n) + within] for side, first in ((a, first_a), (b, first_b)))
         return ";".join(groups), last_a * len(self.b_bytes) + last_b
 
 
