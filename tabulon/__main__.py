@@ -30,6 +30,7 @@ def _jobs() -> dict:
                 found[name] = fn
     found["ledger_stream_control_totals"] = ledger_stream.ledger_stream_control_totals
     found["csv_locale_load"] = warehouse.csv_locale_load
+    found["till_export_import"] = warehouse.till_export_import
     return found
 
 
