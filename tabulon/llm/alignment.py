@@ -28,7 +28,7 @@ from tabulon.llm.worker_tables import worker_table
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 KNOWN_PAIRS = 1_000_000
-_OLD_LETTERS = "\u0250"
+_NEWER_LETTERS = 0xC9  # first UTF-8 byte of characters from U+0240 on
 
 
 def common_stretches(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -83,20 +83,23 @@ class Tokenizers:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _ids_a(self, text: str) -> list[int]:
+    def _ids_a(self, text: str, raw: bytes) -> list[int]:
         """Ids of A. Texts in letters that every Unicode version splits alike take the faster of two equal encoders."""
-        return self.fast_a.encode_ordinary(text) if max(text) < _OLD_LETTERS else self.a.encode(text, add_special_tokens=False).ids
+        old = np.frombuffer(raw, dtype=np.uint8).max() < _NEWER_LETTERS
+        return self.fast_a.encode_ordinary(text) if old else self.a.encode(text, add_special_tokens=False).ids
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both tokenizers for each text; none if a text is empty or a tokenizer changes its bytes."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a, whole = self._ids_a(f" {text}"), f" {text}".encode()
+            whole = f" {text}".encode()
+            a = self._ids_a(f" {text}", whole)
             same = text and all(b"".join(map(side.__getitem__, ids)) == whole for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
             yield (a, b) if same else ([], [])
 
     def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray]:
         """The groups as text (``a1,a2|b1;a3|b2,b3``) and the links ``a * (size of B) + b`` of one text."""
-        ends = (np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (a, b)))
+        ids_a, ids_b = np.array(a), np.array(b)
+        ends = (np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (ids_a, ids_b)))
         stretches = common_stretches(*ends)
         names_a, names_b = (list(map(self.names.__getitem__, ids)) for ids in (a, b))
         groups, i, j = [], 0, 0
@@ -107,7 +110,7 @@ class Tokenizers:
                 groups += map("|".join, zip(names_a[at_a + 1 : i], names_b[at_b + 1 : j]))
         first_a, first_b, n = np.array(stretches).T
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        last_a, last_b = (np.array(side, dtype=np.int64)[np.repeat(first, n) + within] for side, first in ((a, first_a), (b, first_b)))
+        last_a, last_b = (ids[np.repeat(first, n) + within] for ids, first in ((ids_a, first_a), (ids_b, first_b)))
         return ";".join(groups), last_a * len(self.b_bytes) + last_b
 
 
