@@ -22,15 +22,17 @@ from tabulon.llm.tables import look_up, written
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
-# Rates judged against the group, with the least spread that a group is taken to have.
+# Rates judged against the group: the count, what it is a share of, and how much one event adds to it.
+# A sentence said twice makes some 30 repeated words at once, an abbreviation some 4 capitals.
 RATES = {
-    "symbol_rate": 0.02,
-    "dup_line_rate": 0.15,
-    "repeat_rate": 0.15,
-    "capital_rate": 0.05,
-    "mark_rate": 0.02,
-    "word_length": 0.50,
+    "symbol_rate": ("n_symbols", "word_chars", 1),
+    "dup_line_rate": ("n_dup_lines", "n_lines", 1),
+    "repeat_rate": ("n_repeat_words", "n_words", 30),
+    "capital_rate": ("n_capitals", "word_chars", 4),
+    "mark_rate": ("n_marks", "word_chars", 1),
+    "word_length": ("word_chars", "n_words", 1),
 }
+TAIL, WIDTH, ERRORS = 0.2, 4.0, 4.0
 TWO_SIDED = ("word_length",)
 
 _IS_SYMBOL = np.zeros(256, dtype=bool)
@@ -94,16 +96,8 @@ def with_counts(docs: DataFrame, *keep: Column, text_col: str = "text") -> DataF
 def _rates() -> Column:
     """The rates named in ``RATES`` as one struct; they are NULL for a text without words."""
 
-    def per(count: str, of: str) -> Column:
-        return F.col(f"counts.{count}") / F.when(F.col(f"counts.{of}") > 0, F.col(f"counts.{of}"))
-
     return F.struct(
-        per("n_symbols", "word_chars").alias("symbol_rate"),
-        per("n_dup_lines", "n_lines").alias("dup_line_rate"),
-        per("n_repeat_words", "n_words").alias("repeat_rate"),
-        per("n_capitals", "word_chars").alias("capital_rate"),
-        per("n_marks", "word_chars").alias("mark_rate"),
-        per("word_chars", "n_words").alias("word_length"),
+        *[(F.col(f"counts.{count}") / F.nullif(F.col(f"counts.{of}"), F.lit(0))).alias(rate) for rate, (count, of, _) in RATES.items()]
     )
 
 
@@ -125,21 +119,22 @@ def sketch_groups(counted: DataFrame, lang: str = "row.lang", source: str = "row
     )
 
 
-def thresholds(groups: DataFrame, width: float = 3.0, least: int = 200) -> DataFrame:
-    """Lower and upper limit of every rate per (language, source).
+def thresholds(groups: DataFrame, width: float = WIDTH, least: int = 200) -> DataFrame:
+    """Median (``mid``), lower and upper limit of every rate per (language, source).
 
     A limit lies ``width`` spreads from the median; the spread is the distance from the median
-    to the quartile on that side, and at least the value in ``RATES``. A group of fewer than
-    ``least`` texts takes the limits of its language, or of the corpus if that is small too.
+    to the tail quantile on that side, so up to a fifth of a group may be junk without moving its
+    limits far. A group of fewer than ``least`` texts takes the limits of its language, or of the
+    corpus if that is small too.
     """
 
     def merged(*keys: str) -> DataFrame:
         sketches = groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATES]).where("n > 0")
         limits = []
-        for rate, floor in RATES.items():
-            low, mid, high = (F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)) for q in (0.25, 0.5, 0.75))
-            lower = mid - width * F.greatest(mid - low, F.lit(floor)) if rate in TWO_SIDED else F.lit(float("-inf"))
-            limits.append(F.struct(lower.alias("low"), (mid + width * F.greatest(high - mid, F.lit(floor))).alias("high")).alias(rate))
+        for rate in RATES:
+            low, mid, high = (F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)) for q in (TAIL, 0.5, 1 - TAIL))
+            lower = mid - width * (mid - low) if rate in TWO_SIDED else F.lit(float("-inf"))
+            limits.append(F.struct(lower.alias("low"), mid.alias("mid"), (mid + width * (high - mid)).alias("high")).alias(rate))
         return sketches.select(*keys, "n", F.struct(*limits).alias("limits"))
 
     own = merged("lang", "source")
@@ -160,16 +155,19 @@ def thresholds(groups: DataFrame, width: float = 3.0, least: int = 200) -> DataF
 def judge(counted: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to counted texts, given the limits of every group.
 
-    A text is kept when it passes the base rules and every rate lies within its group's limits.
+    A text is kept when it passes the base rules and every rate lies within its group's limits. A rate
+    counted on a short text is uncertain, so it may pass a limit by ``ERRORS`` standard errors: those of
+    a count of independent events at the group's usual rate.
     """
     keyed = counted.withColumns({"__lang": F.col(f"row.{lang}"), "__source": F.col(f"row.{source}")})
     joined = look_up(
         keyed, limits, {"__lang": "group_lang", "__source": "group_source"}, F.struct("counts", F.monotonically_increasing_id())
     ).withColumn("rates", _rates())
     usual = F.lit(True)
-    for rate in RATES:
-        value = F.col(f"rates.{rate}")
-        usual &= F.coalesce(value.between(F.col(f"limits.{rate}.low"), F.col(f"limits.{rate}.high")), F.lit(True))
+    for rate, (_, of, event) in RATES.items():
+        value, limit, size = F.col(f"rates.{rate}"), F.col(f"limits.{rate}"), F.col(f"counts.{of}")
+        error = ERRORS * F.sqrt(event * (limit["mid"] * size + event)) / F.nullif(size, F.lit(0))
+        usual &= F.coalesce(value.between(limit["low"] - error, limit["high"] + error), F.lit(True))
     return joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & usual}).select(
         "row", "counts", "base_failed", "kept"
     )
