@@ -4,7 +4,8 @@ Each source's documents are shuffled and laid end to end as one stream of words,
 into equal blocks. The training order is a list of slots: slot ``i`` looks at the point
 ``i * golden ratio mod 1``, and the source whose share of the cumulative weights holds that point
 supplies its next block. Any run of slots therefore holds every source very nearly in
-proportion. The slots of a source take its blocks in order and start over after the last.
+proportion, and what a source gives in all is what its slots hold: its target to within a few blocks.
+The slots of a source take its blocks in order and start over after the last.
 
 Everything is a DataFrame expression. Running sums and ranks are taken inside small buckets and
 shifted by the totals of the buckets before, so a source with a third of all rows is no hot key.
@@ -20,7 +21,7 @@ from tabulon.llm.tables import empty_for_null, look_up, numbered, written
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
-BLOCK_WORDS = 1024
+BLOCK_WORDS = 64
 _GOLDEN = 0.6180339887498949
 _GOLDEN_2_20 = 0.6077874097403509  # fractional part of 2**20 golden ratios
 
@@ -105,15 +106,20 @@ def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words the mix takes from each document (``taken``), repeats counted.
 
     Reads ``doc_id``, ``text`` and ``source``. Each document comes with its size in words, the
-    size and the target of its source, and its position in the table (``row``). NULL sources
-    form one source. Texts without words give nothing. Repeated rows are separate documents.
-    The shuffle depends on ids and texts only, so reruns agree.
+    size and the target of its source, its position in the table (``row``), and the slot of the training
+    order in which it begins (``slot``, NULL if it isn't taken). NULL sources form one source. Texts
+    without words give nothing. Repeated rows are separate documents. The shuffle depends on ids and
+    texts only, so reruns agree.
     """
-    return _mixed(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), block_words)
+    passes = _passes(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), block_words)
+    return passes.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
 
 
-def _mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The report on documents with a ``row`` number, which are scanned once."""
+def _passes(docs: DataFrame, block_words: int) -> DataFrame:
+    """Every pass of the mix over every document: the ``words`` it takes and the ``slot`` where they begin.
+
+    ``docs`` has a ``row`` number and is scanned once. ``begin`` is the first word's place in the stream.
+    """
     sized = written(
         docs.select(
             F.col("doc_id"), F.col("source"), "row", n_words(F.col("text")).alias("size"),
@@ -125,23 +131,23 @@ def _mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     slots = schedule.groupBy(F.col("number").alias("of_number")).agg(F.count("slot").alias("blocks"))
     placed = look_up(_placed(sized, targets), written(slots, "source-blocks"), {"number": "of_number"}, F.col("row"))
 
-    # Block r of a source covers words [r, r + 1) * target / blocks of its stream, repeated.
-    length = F.col("target") / F.col("blocks")
-    rounds = F.explode(F.array([F.lit(k) for k in range(MAX_REPEATS)]))
-    passes = placed.withColumn("pass", rounds).withColumn("from", F.col("start") + F.col("pass") * F.col("source_size")).withColumn("upto", F.col("from") + F.col("size"))
-    covered = F.when((F.col("size") > 0) & (F.col("from") < F.col("target")), F.sequence(F.floor(F.col("from") / length), F.floor((F.col("upto") - 1) / length)))
-    parts = passes.select("row", "doc_id", "size", "source_size", "target", "number", "from", "upto", length.alias("length"), F.explode_outer(covered).alias("rank"))
-    joined = parts.join(schedule, ["number", "rank"], "left")
-    first, end = F.round(F.col("rank") * F.col("length")), F.round((F.col("rank") + 1) * F.col("length"))
-    words = F.when(F.col("slot").isNotNull(), F.greatest(F.least("upto", end) - F.greatest("from", first), F.lit(0.0)))
-    return joined.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.coalesce(F.sum(words), F.lit(0)).cast("bigint").alias("taken"))
+    # Block r of a source holds words [r, r + 1) * block_words of its stream, repeated.
+    begin, end = F.col("start") + F.col("pass") * F.col("source_size"), F.coalesce("blocks", F.lit(0)) * block_words
+    passes = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("begin", begin)
+    passes = passes.withColumn("words", F.greatest(F.least(F.col("size"), end - F.col("begin")), F.lit(0)))
+    # Passes that take nothing match no slot; numbers of their own spread them over all tasks.
+    block = F.when(F.col("words") > 0, F.floor(F.col("begin") / block_words)).otherwise(-1 - F.col("row"))
+    return passes.withColumn("rank", block).select("row", "doc_id", "size", "source_size", "target", "number", "rank", "begin", "words").join(
+        schedule, ["number", "rank"], "left"
+    )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it.
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix with all their columns, in training order, each as often as the mix takes it.
 
-    A document is taken whole: its part in the mix is rounded to 0, 1 or 2 copies.
+    A document is taken whole: a pass of the mix that takes half of its words or more gives one copy.
     """
     rows = numbered(docs)
-    copies = _mixed(rows.select("doc.doc_id", "doc.source", "doc.text", "row")).select(F.col("row").alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"), "size").where("size > 0 and copies > 0")
-    return rows.join(written(copies, "copies"), F.col("row") == F.col("of")).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    passes = _passes(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), block_words)
+    copies = passes.where("words > 0 and 2 * words >= size").select(F.col("row").alias("of"), "slot", "begin")
+    return rows.join(written(copies, "copies"), F.col("row") == F.col("of")).orderBy("slot", "begin").select("doc.*")
