@@ -143,11 +143,13 @@ def _passes(docs: DataFrame, block_words: int) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The documents of the mix with all their columns, in training order, each as often as the mix takes it.
+    """The documents of the mix with all their columns, each as often as the mix takes it.
 
     A document is taken whole: a pass of the mix that takes half of its words or more gives one copy.
+    Every partition is a random part of the mix in training order, so each file written from it holds the
+    sources in proportion from its start. One order over all files would shuffle every text once more.
     """
     rows = numbered(docs)
     passes = _passes(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), block_words)
     copies = passes.where("words > 0 and 2 * words >= size").select(F.col("row").alias("of"), "slot", "begin")
-    return rows.join(written(copies, "copies"), F.col("row") == F.col("of")).orderBy("slot", "begin").select("doc.*")
+    return rows.join(written(copies, "copies"), F.col("row") == F.col("of")).sortWithinPartitions("slot", "begin").select("doc.*")
