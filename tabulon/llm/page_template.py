@@ -27,6 +27,7 @@ LEAST_PAGES = 10
 LEAST_SHARE = 0.01
 NOTICE_CHARS = 200
 NEARLY_ALL, ARTICLE_SHARE = 0.8, 0.25
+_IN_ARTICLE = "article:"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,7 +59,10 @@ _VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "b
 
 @dataclass
 class Page:
-    """Blocks as (container path, text) in page order, and how often each container path occurs."""
+    """Blocks as (container path, text) in page order, and how often each container path occurs.
+
+    A path is named by a hash of its elements, so deep nesting takes no more memory.
+    """
 
     blocks: list[tuple[str, str]]
     containers: Counter
@@ -73,7 +77,7 @@ def read_page(source: str) -> Page:
     """
     found, words = [], []
     tags, paths, parents, furniture, named = ["body"], ["body"], [0], [False], [False]
-    stack = [0]
+    stack, opened, tables = [0], Counter(), []  # tables: depths of open tables and cells
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -81,6 +85,12 @@ def read_page(source: str) -> Page:
         if text:
             found.append((stack[-1], text))
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            opened[tags[stack.pop()]] -= 1
+        while tables and tables[-1] >= depth:
+            tables.pop()
+
     for token in _TOKEN.finditer(source):
         if (text := token["text"]) is not None:
             words.append(text)
@@ -92,21 +102,26 @@ def read_page(source: str) -> Page:
             words.append(" ")
         if tag in _BLOCKS:
             close_block()
+        if tag in ("td", "th", "tr") and (tag == "tr" or not token["end"]) and tables and tags[stack[tables[-1]]] == "td":
+            close(tables[-1])  # a new cell or row ends the cell before
         if tag not in _CONTAINERS and tag != "head" or tag == "body" or tag in _VOID:
             continue
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if tags[stack[i]] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if tags[stack[i]] == tag))
         elif not token["more"].endswith("/"):
             names = " ".join("".join(m) for m in _NAMED.findall(token["more"])).split()
-            outside = not any(tags[i] in ("article", "main") for i in stack)
+            outside = not (opened["article"] or opened["main"])
             furniture.append(tag in _FURNITURE or outside and tag == "header")
             named.append(tag == "form" or any(_FURNITURE_NAMES.fullmatch(n) or outside and _HEADER_NAMES.fullmatch(n) for n in names))
             tags.append(tag)
-            paths.append(f"{paths[stack[-1]]}/{'.'.join([tag, *names])}")
+            within = _IN_ARTICLE if tag in ("article", "main") or not outside else ""
+            paths.append(f"{within}{_key(paths[stack[-1]], '.'.join([tag, *names])):x}")
             parents.append(stack[-1])
             stack.append(len(tags) - 1)
+            opened[tag] += 1
+            if tag in ("table", "td"):
+                tables.append(len(stack) - 1)
     close_block()
 
     chars = [0] * len(tags)
@@ -165,6 +180,7 @@ def templates(pages: DataFrame) -> DataFrame:
 def main_text(page: Page, fixed: set[int] | None) -> str:
     """The blocks of main text, joined by line feeds.
 
+    Template blocks are left out only outside articles: a heading that every article has belongs to it.
     If the template's blocks make up most of the text, the pages are copies of one article and stay whole.
     Where no template is known (``fixed`` is None), text outside the articles may well be menus, and
     articles with half of the text are enough.
@@ -174,9 +190,9 @@ def main_text(page: Page, fixed: set[int] | None) -> str:
         return sum(len(text) for _, text in blocks)
 
     def in_articles(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-        return [b for b in blocks if re.search(r"/(article|main)(?![^./])", b[0])]
+        return [b for b in blocks if b[0].startswith(_IN_ARTICLE)]
 
-    within = [b for b in page.blocks if _key(*b) not in fixed] if fixed else page.blocks
+    within = [b for b in page.blocks if b[0].startswith(_IN_ARTICLE) or _key(*b) not in fixed] if fixed else page.blocks
     if 2 * size(within) < size(in_articles(page.blocks) or page.blocks):
         within = page.blocks
     articles = in_articles(within)
