@@ -200,6 +200,11 @@ def pnl_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fin.pnl_revision_history(p, a)
 
 
+def posting_amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each posting was among the earlier postings of its account when it was loaded."""
+    return fin.posting_amount_ranks(read_table(spark, data_dir, "gl_postings"))
+
+
 def report_view_reconciliation(
     spark: SparkSession, data_dir: str, view_name: str = "finance_report", views_dir: str | None = None
 ) -> DataFrame:

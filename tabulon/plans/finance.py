@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabulon.functions.columns import as_date, in_month, money, ratio, year_month
+from tabulon.operators.earlier import larger_earlier
 
 KEY_COLUMNS = ("posting_date", "account_id", "cost_center_id", "entity_id", "scenario")
 ACTUAL, BUDGET, FORECAST = "Actual", "Budget", "Forecast"
@@ -648,3 +649,42 @@ SELECT n.year_month, n.pnl_line, n.load_month, n.added_amt,
           AND e.load_month <= n.load_month)::DECIMAL(38,2) AS known_amt
 FROM added n
 """
+
+
+def posting_amount_ranks(postings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every posting with the number of earlier postings of its account and scenario, and how many were larger.
+
+    Earlier means loaded in an earlier month, so a new load changes nothing for the rows before it. Sizes are
+    amounts without their sign; equal ones are not larger. Postings without an amount are left out, repeated ones
+    count each time, and a NULL account or scenario is a value like any other.
+    """
+    loaded = F.col("loaded_at")
+    rows = postings.where(F.col("amount").isNotNull()).select(
+        *postings.columns,
+        F.to_json(F.struct("account_id", "scenario")).alias("peers"),
+        (F.abs("amount") * 100).cast("bigint").alias("size"),
+        (F.year(loaded) * 12 + F.month(loaded)).alias("period"),
+    )
+    larger = larger_earlier(rows.groupBy("peers", "size", "period").agg(F.count(F.lit(1)).alias("n")), partitions)
+    before = Window.partitionBy("peers").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("peers", "period").agg(F.count(F.lit(1)).alias("n")).select(
+        "peers", "period", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier_postings")
+    )
+    return (
+        rows.join(larger, ["peers", "size", "period"]).join(earlier, ["peers", "period"])
+        .select(*postings.columns, "earlier_postings", "larger_earlier")
+    )
+
+
+POSTING_AMOUNT_RANKS_SQL = """
+WITH p AS (
+  SELECT *, row_number() OVER () AS n, date_trunc('month', loaded_at) AS load_month
+  FROM gl_postings WHERE amount IS NOT NULL)
+SELECT a.posting_date, a.account_id, a.cost_center_id, a.entity_id, a.scenario, a.amount, a.loaded_at,
+       count(b.n) AS earlier_postings,
+       count(b.n) FILTER (abs(b.amount) > abs(a.amount)) AS larger_earlier
+FROM p a LEFT JOIN p b
+  ON a.account_id IS NOT DISTINCT FROM b.account_id AND a.scenario IS NOT DISTINCT FROM b.scenario
+  AND b.load_month < a.load_month
+GROUP BY a.n, a.posting_date, a.account_id, a.cost_center_id, a.entity_id, a.scenario, a.amount, a.loaded_at
+"""
