@@ -45,9 +45,11 @@ def snapshot_writer(
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current result held by a snapshot sink."""
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The current result held by a snapshot sink, or the one that batch ``before`` found."""
     snaps = spark.read.parquet(path)
+    if before is not None:
+        snaps = snaps.where(F.col(BATCH) < before)
     last = snaps.agg(F.max(F.struct(BATCH, ATTEMPT)).alias("last")).first().last
     current = (F.col(BATCH) == last[BATCH]) & (F.col(ATTEMPT) == last[ATTEMPT]) if last else F.lit(False)
     return snaps.where(current).drop(BATCH, ATTEMPT)
