@@ -28,6 +28,7 @@ from tabulon.llm.worker_tables import worker_table
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 KNOWN_PAIRS = 1_000_000
+_ID_WIDTH = 8  # digits of a token id and the sign after it
 _NEWER_LETTERS = 0xC9  # first UTF-8 byte of characters from U+0240 on
 
 
@@ -77,7 +78,7 @@ class Tokenizers:
         ranks = {self.a_bytes[i]: i for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.fast_a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.lengths = [np.array([len(t) for t in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes)]
-        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.letters = _id_letters(len(self.a_bytes), "|"), _id_letters(len(self.b_bytes), ";")
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -96,22 +97,26 @@ class Tokenizers:
             same = text and all(b"".join(map(side.__getitem__, ids)) == whole for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
             yield (a, b) if same else ([], [])
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray]:
+    def align(self, a: list[int], b: list[int]) -> tuple[bytes, np.ndarray]:
         """The groups as text (``a1,a2|b1;a3|b2,b3``) and the links ``a * (size of B) + b`` of one text."""
-        ids_a, ids_b = np.array(a), np.array(b)
+        ids_a, ids_b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         ends = (np.cumsum(lengths[ids]).tolist() for lengths, ids in zip(self.lengths, (ids_a, ids_b)))
-        stretches = common_stretches(*ends)
-        names_a, names_b = (list(map(self.names.__getitem__, ids)) for ids in (a, b))
-        groups, i, j = [], 0, 0
-        for at_a, at_b, n in stretches:
-            groups.append(",".join(names_a[i : at_a + 1]) + "|" + ",".join(names_b[j : at_b + 1]))
-            i, j = at_a + n, at_b + n
-            if n > 1:
-                groups += map("|".join, zip(names_a[at_a + 1 : i], names_b[at_b + 1 : j]))
-        first_a, first_b, n = np.array(stretches).T
+        first_a, first_b, n = np.array(common_stretches(*ends), dtype=np.int64).T
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        last_a, last_b = (ids[np.repeat(first, n) + within] for ids, first in ((ids_a, first_a), (ids_b, first_b)))
-        return ";".join(groups), last_a * len(self.b_bytes) + last_b
+        last_a, last_b = np.repeat(first_a, n) + within, np.repeat(first_b, n) + within
+        # Each id has its row of letters. The tokens of A come after all of B in earlier groups, those of B after A in their own.
+        letters = np.empty((len(a) + len(b), _ID_WIDTH), dtype=np.uint8)
+        for ids, last, other, table in ((ids_a, last_a, np.r_[0, last_b[:-1] + 1], self.letters[0]), (ids_b, last_b, last_a + 1, self.letters[1])):
+            closes = np.zeros(len(ids), dtype=np.int64)
+            closes[last] = 1
+            letters[np.arange(len(ids)) + other[np.cumsum(closes) - closes]] = table[2 * ids + closes]
+        return letters[letters != 0].tobytes()[:-1], ids_a[last_a] * len(self.b_bytes) + ids_b[last_b]
+
+
+def _id_letters(size: int, closing: str) -> np.ndarray:
+    """Letters of every id below ``size``, filled up with zeros: followed by a comma, then by the sign that closes its side of a group."""
+    texts = [f"{i}{sign}" for i in range(size) for sign in (",", closing)]
+    return np.array(texts, dtype=f"S{_ID_WIDTH}").view(np.uint8).reshape(len(texts), _ID_WIDTH)
 
 
 def vocabularies(folder: str | None = None) -> tuple[str, bytes]:
@@ -134,8 +139,8 @@ def aligned(docs: DataFrame, vocabulary: tuple[str, bytes]) -> DataFrame:
             for first, end, _ in pieces(batch.column(1), 1 << 18):
                 rows, links = [], []
                 for a, b in both.tokens([t or "" for t in batch.column(1).slice(first, end - first).to_pylist()]):
-                    groups, pairs = both.align(a, b) if a else ("", np.zeros(0, dtype=np.int64))
-                    rows.append((len(a), len(b), len(pairs), hashlib.sha256(groups.encode()).hexdigest() if a else ""))
+                    groups, pairs = both.align(a, b) if a else (b"", np.zeros(0, dtype=np.int64))
+                    rows.append((len(a), len(b), len(pairs), hashlib.sha256(groups).hexdigest() if a else ""))
                     links.append(pairs)
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32)
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()])]
