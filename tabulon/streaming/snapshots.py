@@ -31,13 +31,14 @@ def snapshot_writer(
 
     ``finish`` turns the running aggregate into the published result (for example by joining
     static tables); the batch frame is the complete aggregate in ``complete`` output mode.
+    Its partitions are finished by tasks of their own, then gathered into a file per core.
     """
     own: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
         folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex}"
-        result.coalesce(1).write.parquet(folder)
+        result.repartition(result.sparkSession.sparkContext.defaultParallelism).write.parquet(folder)
         own.append(folder)
         if len(own) > 2:
             _remove(batch.sparkSession, own.pop(0))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.sources.tables import GL_POSTINGS, LINEITEM
 from tabulon.streaming.duplicates import ledger_duplicate_alerts
 from tabulon.streaming.products import top_products_stream
+from tabulon.streaming.snapshots import latest_snapshot, snapshot_writer
 
 
 def _land(spark, rows, schema, folder):
@@ -50,3 +52,9 @@ def test_each_repeated_key_is_alerted_once(spark, tmp_path):
     assert alerts() == {1: (5, 7), None: (6, 8), 3: (6, 6)}
     written = spark.read.parquet(places["sink_dir"])
     assert written.where("NOT corrects").count() == 3 and written.where("corrects").count() == 1
+
+
+def test_snapshots_are_finished_by_several_tasks(spark, tmp_path):
+    snapshot_writer(f"{tmp_path}/sink", lambda batch: batch.withColumn("double", 2 * F.col("id")))(spark.range(0, 1000, 1, 8), 0)
+    assert len(list(tmp_path.glob("sink/*/*/part-*"))) > 1
+    assert latest_snapshot(spark, f"{tmp_path}/sink").agg(F.count("id"), F.sum("double")).first()[:] == (1000, 999_000)
