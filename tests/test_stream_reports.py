@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.sources.tables import GL_POSTINGS, LINEITEM
+from tabulon.sources.tables import GL_POSTINGS, LINEITEM, POS_ORDER_LINES
 from tabulon.streaming.duplicates import ledger_duplicate_alerts
+from tabulon.streaming.pos import pos_stream_item_quantity
 from tabulon.streaming.products import top_products_stream
 from tabulon.streaming.snapshots import latest_snapshot, snapshot_writer
 
@@ -58,3 +59,12 @@ def test_snapshots_are_finished_by_several_tasks(spark, tmp_path):
     snapshot_writer(f"{tmp_path}/sink", lambda batch: batch.withColumn("double", 2 * F.col("id")))(spark.range(0, 1000, 1, 8), 0)
     assert len(list(tmp_path.glob("sink/*/*/part-*"))) > 1
     assert latest_snapshot(spark, f"{tmp_path}/sink").agg(F.count("id"), F.sum("double")).first()[:] == (1000, 999_000)
+
+
+def test_running_units_are_named_by_several_tasks(spark, tmp_path):
+    """Totals of many items, joined to the menu, do not pass through one task."""
+    _land(spark, [{"row_id": i, "item_id": f"it_{i % 50}", "quantity": 2} for i in range(200)], POS_ORDER_LINES, f"{tmp_path}/in")
+    menu = spark.sql("SELECT 'it_1' AS item_id, 'Soup' AS item_name")
+    found = pos_stream_item_quantity(spark, f"{tmp_path}/in", menu, f"{tmp_path}/sink", f"{tmp_path}/state").collect()
+    assert len(found) == 50 and {r.order_quantity for r in found} == {8} and [r.item_id for r in found if r.item_name] == ["it_1"]
+    assert len(list(tmp_path.glob("sink/*/*/part-*"))) > 1
