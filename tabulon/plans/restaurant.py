@@ -26,11 +26,16 @@ from tabulon.sources.tables import CONSTRAINTS, column_names
 
 
 def order_activity(lines: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Every till line with its menu item and delivery address (NULLs when unmatched)."""
+    """Every till line with its menu item and delivery address (NULLs when unmatched).
+
+    Lines without an address id stay out of the address join, which would gather them all in one task.
+    """
     menu = items.select("item_id", "item_price", "item_cat", "item_name")
+    named = lines.join(menu, "item_id", "left")
     return (
-        lines.join(menu, "item_id", "left")
+        named.where("add_id IS NOT NULL")
         .join(addresses, "add_id", "left")
+        .unionByName(named.where("add_id IS NULL"), allowMissingColumns=True)
         .select(
             "order_id", "item_price", "quantity", "item_cat", "item_name", "created_at",
             "delivery_address1", "delivery_address2", "delivery_city", "delivery_zipcode",

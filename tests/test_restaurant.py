@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.jobs import restaurant as jobs
 from tabulon.plans import restaurant as rs
@@ -172,3 +173,18 @@ def test_three_days_of_two_shifts(spark):
                                 "role string, manager_id bigint, hourly_rate decimal(5,2)")
     row = rs.labour_cost(rota, emp).collect()[0]
     assert row.hours == pytest.approx(25.5) and row.labour_cost == pytest.approx(439.875)
+
+
+def test_lines_without_address_do_not_meet_in_one_task(spark):
+    lines = spark.range(0, 4000, 1, 4).selectExpr(
+        "cast(id AS string) AS order_id", "'it' AS item_id", "1 AS quantity", "timestamp_ntz'2025-01-01' AS created_at",
+        "false AS delivery", "if(id % 10 = 0, id, NULL) AS add_id",
+    )
+    items = spark.sql("SELECT 'it' AS item_id, 1.5 AS item_price, 'c' AS item_cat, 'n' AS item_name")
+    addresses = spark.range(0, 2000).selectExpr(
+        "id AS add_id", "'a' AS delivery_address1", "'b' AS delivery_address2", "'c' AS delivery_city", "'d' AS delivery_zipcode"
+    )
+    found = rs.order_activity(lines, items, addresses.hint("merge"))
+    assert {r[0]: r[1] for r in found.groupBy("delivery_city").count().collect()} == {"c": 200, None: 3800}
+    most = found.where("delivery_city IS NULL").groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+    assert most <= 1000
