@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabulon.session import new_run_dir
 
 SALTS = 16
-BROADCAST_ROWS = 20_000
+BROADCAST_ROWS = 100_000
 
 
 def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
@@ -44,13 +44,14 @@ def look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], spread_by: Co
     ``table`` holds at most one row per key, is cheap to compute (read from files) and is counted
     first: up to ``BROADCAST_ROWS`` rows are broadcast. A larger one is repeated ``SALTS`` times,
     and ``spread_by``, which must differ between the rows of one key, deals the rows of a hot key
-    over that many tasks. The key columns of ``table`` are not part of the result.
+    over that many tasks. It is never broadcast: Spark would judge it by the size of its files, which
+    leaves the copies out, and fill the driver's memory with them. The key columns of ``table`` are not part of the result.
     """
     if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         side, same = F.broadcast(table), []
     else:
         rows = rows.withColumn("__salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-        side = table.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        side = table.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
         same = [F.col("__salt") == F.col("__copy")]
     same += [F.col(f"`{a}`").eqNullSafe(F.col(f"`{b}`")) for a, b in on.items()]
     return rows.join(side, reduce(lambda x, y: x & y, same), how).drop("__salt", "__copy", *on.values())

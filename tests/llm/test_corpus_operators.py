@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulon.llm import bpe, exact_dedup, language, mixing, near_dedup, page_template, quality, token_shards, toxicity, warc
+from tabulon.llm import bpe, exact_dedup, language, mixing, near_dedup, page_template, quality, tables, token_shards, toxicity, warc
 from tabulon.llm import text_arrays as ta
 from tabulon.llm.cuckoo import DigestIndex
 from tabulon.llm.weighted_minhash import band_keys, signature
@@ -155,6 +155,14 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_dedup.near_duplicate_report(docs.limit(0)).count() == 0
 
 
+def test_long_tables_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
+    rows, table = spark.range(100).withColumnRenamed("id", "key"), spark.range(50).selectExpr("id AS of", "2 * id AS double")
+    found = tables.look_up(rows, table, {"key": "of"}, F.col("key"))
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert found.agg(F.count("key"), F.sum("double")).first()[:] == (100, 2450)
+
+
 def test_near_copies_among_texts_of_one_template(spark):
     """Texts of one template are a little too different to link; pairs that share more are near copies."""
     rng = random.Random(8)
