@@ -119,11 +119,16 @@ def _signed(docs: DataFrame, frequent) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id bigint, row bigint, same binary, keys array<bigint>")
 
 
+def _at_rows(docs: DataFrame, numbers: DataFrame, on, how: str = "inner") -> DataFrame:
+    """``docs`` joined with a table of row numbers. A long one stays off the driver, however small its files are."""
+    return docs.join(F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_IDS else numbers.hint("merge"), on, how)
+
+
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (one row per row number ``of``) with the ``text`` of each row."""
     wanted = written(wanted, "candidate-rows")
     rows = docs.select(F.col("row").alias("of"), empty_for_null(F.col("text")).alias("text"))
-    return written(rows.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted, "of"), "candidate-texts")
+    return written(_at_rows(rows, wanted, "of"), "candidate-texts")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
@@ -300,5 +305,4 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when every group of near-duplicates keeps one, all columns."""
     rows = numbered(docs)
     dropped = written(_report(rows.select("doc.doc_id", "doc.text", "row")).where("not kept").select(F.col("row").alias("dropped")), "near-duplicates")
-    side = F.broadcast(dropped) if dropped.count() <= MAX_BROADCAST_IDS else dropped
-    return rows.join(side, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")
+    return _at_rows(rows, dropped, F.col("row") == F.col("dropped"), "left_anti").select("doc.*")

@@ -163,6 +163,12 @@ def test_long_tables_are_not_broadcast(spark, monkeypatch):
     assert found.agg(F.count("key"), F.sum("double")).first()[:] == (100, 2450)
 
 
+def test_long_lists_of_row_numbers_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_IDS", 10)
+    found = near_dedup._at_rows(spark.range(100), spark.range(50), "id", "left_anti")
+    assert "Broadcast" not in found._jdf.queryExecution().toString() and found.count() == 50
+
+
 def test_near_copies_among_texts_of_one_template(spark):
     """Texts of one template are a little too different to link; pairs that share more are near copies."""
     rng = random.Random(8)
