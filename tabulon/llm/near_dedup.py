@@ -7,7 +7,8 @@ Jaccard similarity of the whole texts is at least 0.8. Linked texts form groups.
 
 Inverse document frequency is ``1 / (1 + share of documents with the shingle)``. It lies between
 one half and one: passages that everybody quotes count less, but a family of copies that fills
-much of the corpus does not lose its own links, as it would with an unbounded logarithm.
+much of the corpus does not lose its own links, as it would with an unbounded logarithm. Document
+frequencies cover every shingle of every document, counted by hashed features.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from tabulon.llm.weighted_minhash import band_keys, signature, weighted_jaccard
 
 WORDS = 5
 SIMILARITY = 0.8
-FREQUENT = 0.01
-_BLOCK_BYTES = 8 << 20
+FEATURES, FEATURE_PARTS = 1 << 20, 64
 CHOSEN = (1, 3, 3)
 PAIRS_PER_COPY = 256
 HELD, PASSED = 512, 2048
@@ -51,61 +51,56 @@ def _shingles(texts: ta.Texts) -> list[np.ndarray]:
     return found
 
 
-def _frequent_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of texts, the shingles found in at least ``FREQUENT`` of the block's texts."""
+def _feature(shingles: np.ndarray) -> np.ndarray:
+    """The feature that counts each shingle's documents, from the top bits of its hash."""
+    return (shingles >> np.uint64(65 - FEATURES.bit_length())).astype(np.int64)
 
-    def block(held: list[np.ndarray], texts: int) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= FREQUENT * texts
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names=["shingle", "texts"]
-        )
 
-    held, size, count = [], 0, 0
+def _texts_per_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every feature the number of a task's texts that have it, cut into ``FEATURE_PARTS`` rows."""
+    counts = np.zeros(FEATURES, dtype=np.int32)
     for batch in batches:
         for _, _, texts in ta.pieces(batch.column(0)):
-            held += [np.unique(s) for s in _shingles(texts)]
-            size, count = size + len(texts.data), count + len(texts)
-            if size >= _BLOCK_BYTES:
-                yield block(held, count)
-                held, size, count = [], 0, 0
-    if held:
-        yield block(held, count)
+            for shingles in _shingles(texts):
+                counts[np.unique(_feature(shingles))] += 1
+    if counts.any():
+        parts = [part.tobytes() for part in counts.reshape(FEATURE_PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(FEATURE_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "texts"])
+
+
+def _added(tasks: pa.Table) -> pa.Table:
+    """One part of the counts, added up over all tasks."""
+    total = sum(np.frombuffer(counts.as_py(), dtype=np.int32).astype(np.int64) for counts in tasks["texts"])
+    return pa.table({"part": tasks["part"].slice(0, 1), "texts": pa.array([total.tobytes()], pa.binary())})
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in at least ``FREQUENT`` of all documents, in order, with the share that has them.
+def document_shares(docs: DataFrame) -> np.ndarray:
+    """The share of all documents that have each feature; every shingle of every document is counted.
 
-    A shingle that frequent overall is that frequent in some block of texts, so each block
-    reports only its own frequent ones. Shares are low by at most ``FREQUENT``. There can be no
-    more such shingles than (mean shingles per document) / ``FREQUENT``, whatever the corpus size.
+    Shingles are hashed to ``FEATURES`` features, so the result has the same size for any corpus. Shingles
+    that fall together raise a share by about (mean shingles per document) / ``FEATURES``, whatever the corpus size.
     """
+    counted = docs.select(empty_for_null(F.col("text")).alias("text")).mapInArrow(_texts_per_feature, "part int, texts binary")
+    shares = np.zeros((FEATURE_PARTS, FEATURES // FEATURE_PARTS), dtype=np.float32)
     total = docs.count()
-    found = docs.select(empty_for_null(F.col("text")).alias("text")).mapInArrow(_frequent_in_blocks, "shingle bigint, texts bigint")
-    table = found.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT * total).toPandas()
-    shingles = table["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], table["texts"].to_numpy(dtype=np.float64)[order] / max(total, 1)
+    for row in counted.groupBy("part").applyInArrow(_added, "part int, texts binary").collect():
+        shares[row.part] = np.frombuffer(row.texts, dtype=np.int64) / total
+    return shares.ravel()
 
 
-def _weighted(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _weighted(shingles: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles in order, and their TF-IDF weights."""
     values, counts = np.unique(shingles, return_counts=True)
-    weights = counts.astype(np.float64)
-    known, share = frequent
-    if len(known) and len(values):
-        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        weights /= 1 + np.where(known[at] == values, share[at], 0.0)
-    return values, weights
+    return values, counts / (1.0 + shares[_feature(values)])
 
 
-def _signed(docs: DataFrame, frequent) -> DataFrame:
+def _signed(docs: DataFrame, shares) -> DataFrame:
     """``doc_id``, ``row``, ``same`` (digest of the exact text) and the band keys of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in ta.pieces(batch.column(3)):
-                keys = [band_keys(signature(*_weighted(s, frequent))) if len(s) else np.zeros(0, np.int64) for s in _shingles(texts)]
+                keys = [band_keys(signature(*_weighted(s, shares))) if len(s) else np.zeros(0, np.int64) for s in _shingles(texts)]
                 offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
                 yield pa.RecordBatch.from_arrays(
@@ -131,7 +126,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return written(_at_rows(rows, wanted, "of"), "candidate-texts")
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, shares) -> DataFrame:
     """The groups (``group_a``, ``group_b``) of those pairs (``a``, ``b``) of rows whose whole texts are similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +135,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, frequent) -> DataFrame:
             sides = [ta.pieces(batch.column(i), max_bytes=1 << 62) for i in (2, 3)]
             for (_, _, left), (_, _, right) in zip(*sides):
                 for i in range(len(left)):
-                    one, two = (_weighted(_shingles(ta.Texts(t.data[t.starts[i] : t.starts[i + 1]], np.array([0, t.starts[i + 1] - t.starts[i]])))[0], frequent) for t in (left, right))
+                    one, two = (_weighted(_shingles(ta.Texts(t.data[t.starts[i] : t.starts[i + 1]], np.array([0, t.starts[i + 1] - t.starts[i]])))[0], shares) for t in (left, right))
                     near[i] = weighted_jaccard(*one, *two) >= SIMILARITY
             yield batch.select(["group_a", "group_b"]).filter(pa.array(near))
 
@@ -177,7 +172,7 @@ class _Held:
         return np.unique(self.groups[shared >= SIMILARITY * (self.total + weights.sum() - shared)])
 
 
-def _all_links(docs: DataFrame, members: DataFrame, groups: DataFrame, frequent) -> DataFrame:
+def _all_links(docs: DataFrame, members: DataFrame, groups: DataFrame, shares) -> DataFrame:
     """Links (``group_a``, ``group_b``) between the groups of every bucket that holds several, with no pair left out.
 
     The rows outside a bucket's largest group are dealt into blocks of about ``HELD`` rows. Each block is
@@ -195,7 +190,7 @@ def _all_links(docs: DataFrame, members: DataFrame, groups: DataFrame, frequent)
                 for i, shingles in enumerate(_shingles(part), first):
                     if places[i] != place:
                         place, texts, groups, held = places[i], [], [], None
-                    text = _weighted(shingles, frequent)
+                    text = _weighted(shingles, shares)
                     if not passes[i]:
                         texts.append(text)
                         groups.append(group[i])
@@ -235,7 +230,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return written(moved.union(merged).distinct(), "groups")
 
 
-def _linked_groups(docs: DataFrame, members: DataFrame, frequent) -> DataFrame:
+def _linked_groups(docs: DataFrame, members: DataFrame, shares) -> DataFrame:
     """Groups (``node``, ``component``) of rows that share a band key; ``members`` holds (``key``, ``row``).
 
     In each bucket one row, chosen by a hash, is compared with all others. Later rounds compare a
@@ -257,20 +252,20 @@ def _linked_groups(docs: DataFrame, members: DataFrame, frequent) -> DataFrame:
         pairs = written(
             open_rows.groupBy(F.col("leader").alias("a"), F.col("row").alias("b")).agg(F.first("leader_group").alias("group_a"), F.first("component").alias("group_b")), "pairs"
         )
-        groups = _merged(groups, _linked(docs, pairs, frequent))
-    return _merged(groups, _all_links(docs, members, groups, frequent))
+        groups = _merged(groups, _linked(docs, pairs, shares))
+    return _merged(groups, _all_links(docs, members, groups, shares))
 
 
 def _groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row`` and ``component`` (smallest row of the group) of every row."""
-    frequent = frequent_shingles(docs)
-    signed = written(_signed(docs, frequent), "signatures")
+    shares = document_shares(docs)
+    signed = written(_signed(docs, shares), "signatures")
     copies = written(signed.groupBy(F.col("same").alias("of_same")).agg(F.min("row").alias("copy_of"), F.count("row").alias("n")).where("n > 1"), "same-texts")
     rows = written(
         look_up(signed, copies, {"same": "of_same"}, F.col("row")).select("doc_id", "row", F.coalesce("copy_of", "row").alias("first"), "keys"), "rows"
     )
     members = rows.where("row = first").select(F.explode("keys").alias("key"), "row")
-    labels = _linked_groups(docs, members, frequent).select(F.col("node").alias("of"), "component")
+    labels = _linked_groups(docs, members, shares).select(F.col("node").alias("of"), "component")
     return look_up(rows, labels, {"first": "of"}, F.col("row")).select("doc_id", "row", F.coalesce("component", "first").alias("component"))
 
 

@@ -6,8 +6,9 @@ For sample ``k`` every shingle has fixed random values ``r, c ~ Gamma(2, 1)`` an
 draw the same sample with a probability equal to their weighted Jaccard similarity.
 
 The random values come from a table with one row per slot, and a shingle's slot is part of its
-hash. Most shingles have weight one, for which ``a`` depends on the slot alone: the table then
-holds the rank of every slot, and a text's sample is a plain minimum over 16-bit ranks.
+hash. Most shingles have a weight of one or just below. At weight one ``a`` depends on the slot alone: the
+table holds the rank of every slot, and a text's sample is a plain minimum over 16-bit ranks. A smaller weight can
+only raise ``a``, so that minimum is right unless it raises the one found; then all shingles are compared.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tabulon.llm.worker_tables import worker_table
 SLOTS = 1 << 13
 BANDS, ROWS = 32, 8
 SAMPLES = BANDS * ROWS
+NEARLY_ONE = 0.98
 
 
 class _Tables:
@@ -37,7 +39,7 @@ class _Tables:
             self.rank[order, k] = np.arange(SLOTS, dtype=np.uint16)
             log_a[:, k] = log_a[order, k]
         self.log_a_of_rank = log_a
-        self.shingle_in_slot = np.zeros(SLOTS, dtype=np.uint64)
+        self.first_in_slot = np.zeros(SLOTS, dtype=np.int64)
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -48,16 +50,24 @@ def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     sample = np.zeros(SAMPLES, dtype=np.uint64)
     level = np.zeros(SAMPLES, dtype=np.int64)
 
-    plain = weights == 1.0
+    plain = (weights >= NEARLY_ONE) & (weights <= 1.0)
     if plain.any():
-        own, at = shingles[plain], slots[plain]
-        tables.shingle_in_slot[at[::-1]] = own[::-1]  # the smallest hash of each slot stays
-        at = np.unique(at)
+        own, own_slots, log_w = shingles[plain], slots[plain], np.log(weights[plain]).astype(np.float32)
+        tables.first_in_slot[own_slots[::-1]] = np.arange(len(own))[::-1]  # the smallest hash of each slot stays
+        at = np.unique(own_slots)
         rank = np.full(SAMPLES, SLOTS - 1, dtype=np.uint16)
         for i in range(0, len(at), 2048):
             np.minimum(rank, tables.rank[at[i : i + 2048]].min(axis=0), out=rank)
         best = tables.log_a_of_rank[rank, every]
-        sample = tables.shingle_in_slot[tables.slot_of_rank[rank, every]]
+        slot = tables.slot_of_rank[rank, every]
+        first = tables.first_in_slot[slot]
+        sample = own[first]
+        for k in np.flatnonzero(np.floor(log_w[first] / tables.r[slot, every] + tables.b[slot, every])):
+            r, b = tables.r[own_slots, k], tables.b[own_slots, k]
+            t = np.floor(log_w / r + b)
+            log_a = tables.log_c[own_slots, k] - r * (t - b) - r
+            least = log_a.argmin()
+            best[k], sample[k], level[k] = log_a[least], own[least], t[least]
     own, at = shingles[~plain], slots[~plain]
     log_w = np.log(weights[~plain]).astype(np.float32)[:, None]
     for i in range(0, len(at), 512):

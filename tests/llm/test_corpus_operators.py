@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulon.llm import bpe, exact_dedup, language, mixing, near_dedup, page_template, quality, tables, token_shards, toxicity, warc
+from tabulon.llm import bpe, exact_dedup, language, mixing, near_dedup, page_template, quality, tables, token_shards, toxicity, warc, weighted_minhash
 from tabulon.llm import text_arrays as ta
 from tabulon.llm.cuckoo import DigestIndex
 from tabulon.llm.weighted_minhash import band_keys, signature
@@ -135,6 +135,28 @@ def test_signature_agreement_is_weighted_jaccard():
     assert (band_keys(signature(shingles, wa)) == band_keys(signature(shingles, wa))).all()
 
 
+def test_signature_of_weights_near_one(monkeypatch):
+    rng = np.random.default_rng(2)
+    shingles = np.sort(rng.integers(0, 1 << 63, 5000, dtype=np.uint64))
+    weights = rng.uniform(0.98, 1.0, 5000)
+    quick = signature(shingles, weights)
+    monkeypatch.setattr(weighted_minhash, "NEARLY_ONE", 2.0)
+    assert (signature(shingles, weights) == quick).all()
+
+
+def test_every_shingle_counts_in_document_frequencies(spark):
+    """A passage in 2 of 800 texts counts as much as it should, however the texts are split."""
+    rng = random.Random(6)
+    rare = "one passage of five words"
+    rows = [(i, words(rng, 30) + (f" {rare}" if i in (3, 700) else "") + " the end of every text", None, None, "", 0) for i in range(800)]
+    docs = spark.createDataFrame(rows, DOCS)
+    shares = near_dedup.document_shares(docs.repartition(7))
+    assert (shares == near_dedup.document_shares(docs.coalesce(1))).all()
+    known = [near_dedup._shingles(ta.pieces(pa.array([t])).__next__()[2])[0] for t in (rare, "the end of every text")]
+    weights = [near_dedup._weighted(s, shares)[1][0] for s in known]
+    assert weights == pytest.approx([1 / (1 + 2 / 800), 1 / 2], abs=2e-3 / 2)
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
